@@ -16,7 +16,7 @@ from meridian.functions.hosts import (
     urlsafe_b64,
     with_scheme,
 )
-from meridian.operators.joins import small_side
+from meridian.operators.joins import BROADCAST_ROWS, small_side
 from meridian.operators.positions import running_totals
 
 LOOKUP_KINDS = ("category", "threat", "report")
@@ -72,14 +72,16 @@ def slice_requests(requests: DataFrame, start: int = 0, stop: int = 100, kind: s
     return requests.where((F.col("kind") == kind) & (pos0 >= start) & (pos0 < stop))
 
 
-def keyword_labels(hosts: DataFrame, rules: DataFrame, fallback: str = "Others") -> DataFrame:
+def keyword_labels(
+    hosts: DataFrame, rules: DataFrame, fallback: str = "Others", broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Category of the lowest-priority keyword contained in each host, else ``fallback``.
 
     A keyword table of checked small size is broadcast and matched by substring. A larger
     one is matched through an equi-join on character n-grams, then verified.
     """
     kw = rules.select("priority", "category", F.lower("keyword").alias("keyword"))
-    small, hinted = small_side(kw)
+    small, hinted = small_side(kw, broadcast_rows)
     h = hosts.select("host").where(F.col("host").isNotNull())
     if hinted:
         matches = h.join(small, F.instr(F.col("host"), F.col("keyword")) > 0)

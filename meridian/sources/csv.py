@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Unquoted empty fields are replaced by this marker while parsing and then read as null, so a
+# quoted empty field ("") can stay an empty string. It never appears in the files themselves.
+_EMPTY_FIELD = "\u0000<null>\u0000"
+
+
 def _reader(spark: SparkSession, sep: str, multi_line: bool):
     return (
         spark.read.option("header", True)
@@ -24,6 +29,7 @@ def _reader(spark: SparkSession, sep: str, multi_line: bool):
         .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
+        .option("nullValue", _EMPTY_FIELD)
     )
 
 
