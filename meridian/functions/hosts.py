@@ -15,12 +15,14 @@ def _col(c: str | Column) -> Column:
 
 
 def normalize_host(c: str | Column) -> Column:
-    """Trim blanks, lower-case, drop one ':port' suffix, then trailing dots; empty gives null."""
-    h = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    h = F.lower(h)
-    h = F.regexp_replace(h, r":[0-9]+$", "")
-    h = F.regexp_replace(h, r"\.+$", "")
-    return F.when(h != "", h)
+    """Trim blanks, lower-case, drop one ':port' suffix, then trailing dots; empty gives null.
+
+    One regex pass does the trimming and both suffix rules (dots before a port go with
+    it, as when the port is dropped first). The empty-to-null step wraps the value in a
+    one-element array so the regex runs once per row rather than in a test and a branch.
+    """
+    h = F.lower(F.regexp_replace(_col(c), r"^\s+|\.*(?::[0-9]+)?\s*$", ""))
+    return F.get(F.array_remove(F.array(h), F.lit("")), 0)
 
 
 def host_from_url(c: str | Column) -> Column:

@@ -59,28 +59,47 @@ def running_totals(df: DataFrame, order: Sequence[str | Column], weight: str | C
     )
 
 
+# Up to this many distinct (group, value) pairs, Spark's exact ``percentile`` aggregate
+# (which keeps a group's distinct values in one buffer) is used; beyond it, the
+# range-partitioned path, whose tasks hold one range slice each.
+BUFFERED_PAIRS = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
+    buffered_pairs: int = BUFFERED_PAIRS,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group (like numpy/pandas ``quantile``).
 
     Returns one row per group and probability: ``by..., p, value, n`` where ``n`` is the
     group's count of non-null values. Distinct (group, value) pairs are counted first,
-    so repeated values never enlarge a task.
+    so repeated values never enlarge a task. When the pairs number at most
+    ``buffered_pairs`` (checked with one count), the pre-counted pairs feed Spark's
+    ``percentile`` with frequencies; larger inputs take the range-partitioned path.
     """
     by = list(by)
+    counted_pairs = (
+        df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    if buffered_pairs > 0 and counted_pairs.limit(buffered_pairs + 1).count() <= buffered_pairs:
+        ps = [float(p) for p in probs]
+        per = counted_pairs.groupBy(*by).agg(
+            F.percentile(F.col(value).cast("double"), F.array(*[F.lit(p) for p in ps]), F.col("_n")).alias("_q"),
+            F.sum("_n").alias("n"),
+        )
+        return per.select(
+            *by,
+            F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("value"))),
+            "n",
+        ).select(*by, "p", "value", "n")
     single = not by
+    counted = counted_pairs
     if single:
-        df = df.withColumn("_g", F.lit(0))
+        counted = counted.withColumn("_g", F.lit(0))
         by = ["_g"]
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     ranked = running_totals(counted, [*by, value], "_n")
     # Each group's first cumulative position and size.
     groups = ranked.groupBy(*by).agg(
@@ -126,10 +145,10 @@ def exact_quantiles(
 
 
 def quantile_columns(
-    df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = ()
+    df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (), buffered_pairs: int = BUFFERED_PAIRS
 ) -> DataFrame:
     """Exact quantiles widened to one named column per probability: ``by..., <name>..., n``."""
-    long = exact_quantiles(df, value, sorted(set(probs.values())), by)
+    long = exact_quantiles(df, value, sorted(set(probs.values())), by, buffered_pairs)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs, F.max("n").alias("n"))
 

@@ -70,15 +70,21 @@ def top_rows(log: DataFrame, value: str = "rx_bytes", n: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(value))).cast("int"))
 
 
-def daily_user_hosts(log: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Approximate distinct hosts (HyperLogLog++) and exact requests per user and day."""
-    return (
+def daily_user_hosts(log: DataFrame) -> DataFrame:
+    """Distinct hosts and requests per user and day.
+
+    The allowed error (5 %) would need HyperLogLog registers of several KB per
+    (user, day) group, far more than the handful of hosts most users visit in a day.
+    Counting distinct (user, day, host) triples in two partial-aggregate stages is
+    exact, shuffles only those triples, and is faster at every tested size.
+    """
+    per_host = (
         log.where(F.col("cn").isNotNull())
-        .groupBy("cn", F.to_date("ts_millis").alias("day"))
-        .agg(
-            F.approx_count_distinct(normalize_host("req_host"), rsd).alias("hosts"),
-            F.count(F.lit(1)).alias("requests"),
-        )
+        .groupBy("cn", F.to_date("ts_millis").alias("day"), normalize_host("req_host").alias("host"))
+        .agg(F.count(F.lit(1)).alias("_r"))
+    )
+    return per_host.groupBy("cn", "day").agg(
+        F.count("host").alias("hosts"), F.sum("_r").cast("long").alias("requests")
     )
 
 

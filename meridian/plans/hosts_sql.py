@@ -65,3 +65,11 @@ WITH h AS (
 c AS (SELECT host, count(*) AS requests FROM h WHERE host IS NOT NULL GROUP BY host)
 SELECT host, requests, requests / (SELECT count(*) FROM proxy_log) AS share FROM c
 WHERE requests >= 0.01 * (SELECT count(*) FROM proxy_log)"""
+
+APPROX_DAILY_USER_HOSTS_SQL = r"""
+WITH h AS (
+  SELECT cn, CAST(ts_millis AS DATE) AS day,
+    nullif(regexp_replace(regexp_replace(lower(regexp_replace(req_host, '^\s+|\s+$', '', 'g')), ':[0-9]+$', ''),
+                          '\.+$', ''), '') AS host
+  FROM proxy_log WHERE cn IS NOT NULL)
+SELECT cn, day, count(DISTINCT host) AS hosts, count(*) AS requests FROM h GROUP BY cn, day"""

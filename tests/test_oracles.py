@@ -30,6 +30,7 @@ CASES = {
     "keyword_labels": (hosts.keyword_labels, hosts_sql.KEYWORD_LABELS_SQL),
     "group_total": (hosts.group_total, hosts_sql.GROUP_TOTAL_SQL),
     "approx_heavy_hosts": (hosts.approx_heavy_hosts, hosts_sql.APPROX_HEAVY_HOSTS_SQL),
+    "approx_daily_user_hosts": (hosts.approx_daily_user_hosts, hosts_sql.APPROX_DAILY_USER_HOSTS_SQL),
     "journals_prepare": (journals.journals_prepare, journals_sql.JOURNALS_PREPARE_SQL),
     "area_median": (journals.area_median, journals_sql.AREA_MEDIAN_SQL),
     "top_areas_by_median": (journals.top_areas_by_median, journals_sql.TOP_AREAS_BY_MEDIAN_SQL),
@@ -55,6 +56,7 @@ def test_sorted_rows_in_order(spark, sf001, con):
 
 
 @pytest.mark.parametrize("name", ["payments_clean", "lifetime_cohort_report", "rfm_segmentation", "head_hosts",
+                                  "host_visit_rollup", "approx_daily_user_hosts", "group_total",
                                   "keyword_labels", "box_stats_top_areas"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
