@@ -44,29 +44,30 @@ def to_roubles(amount: Column, currency: Column, rates: Mapping[str, float] = RU
 
 
 def classify_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> DataFrame:
-    """Every raw row with its cleaned columns and the ``reason`` it is kept or rejected.
+    """Every raw row, unchanged, with ``reason`` and the cleaned values in ``_``-prefixed columns.
 
     Reasons, tested in order: 'not_completed', 'no_date', 'no_final_sum', else 'kept'.
     A projection only: no shuffle.
     """
-    ts = parse_timestamp("action_date")
-    status = recode_status(F.col("status"))
-    day = F.to_date(F.col("_ts"))
-    df = raw.withColumn("_ts", ts).withColumn("status", status)
+    df = raw.withColumn("_ts", parse_timestamp("action_date")).withColumn("_status", recode_status(F.col("status")))
     reason = (
-        F.when(F.coalesce(F.col("status") == F.lit(COMPLETED), F.lit(False)) == F.lit(False), F.lit("not_completed"))
+        F.when(F.coalesce(F.col("_status") == F.lit(COMPLETED), F.lit(False)) == F.lit(False), F.lit("not_completed"))
         .when(F.col("_ts").isNull(), F.lit("no_date"))
         .when(F.col("final_sum").isNull(), F.lit("no_final_sum"))
         .otherwise(F.lit("kept"))
     )
-    return (
-        df.withColumn("reason", reason)
-        .withColumn("customer", F.coalesce(F.col("customer"), F.lit(UNKNOWN_CUSTOMER)))
-        .withColumn("day", day)
-        .withColumn("week", week_start(day))
-        .withColumn("month", month_start(day))
-        .withColumn("year", F.year(day))
-        .withColumn("amount_rub", to_roubles(F.col("final_sum"), F.col("operation_currency"), rates))
+    return df.withColumn("reason", reason)
+
+
+def _cleaned(classified: DataFrame, rates: Mapping[str, float]) -> DataFrame:
+    day = F.to_date(F.col("_ts"))
+    return classified.select(
+        "id", "order_id",
+        F.coalesce(F.col("customer"), F.lit(UNKNOWN_CUSTOMER)).alias("customer"),
+        day.alias("day"), week_start(day).alias("week"), month_start(day).alias("month"), F.year(day).alias("year"),
+        F.col("_status").alias("status"), "type", "aim", "operation_currency", "operation_sum", "final_sum",
+        "comission_sum", "comission_perc",
+        to_roubles(F.col("final_sum"), F.col("operation_currency"), rates).alias("amount_rub"),
     )
 
 
@@ -75,11 +76,11 @@ def clean_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> Da
 
     Repeated rows are kept: they are payments as exported and count downstream.
     """
-    return classify_payments(raw, rates).where(F.col("reason") == "kept").select(*CLEAN_COLUMNS)
+    return _cleaned(classify_payments(raw, rates).where(F.col("reason") == "kept"), rates)
 
 
 def rejected_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> DataFrame:
-    """Raw rows that cleaning drops, with the rule that dropped them."""
+    """Raw rows that cleaning drops, as exported, with the rule that dropped them."""
     return classify_payments(raw, rates).where(F.col("reason") != "kept").select(*raw.columns, "reason")
 
 

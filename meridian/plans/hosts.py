@@ -158,3 +158,24 @@ def approx_heavy_hosts(spark: SparkSession, base: str) -> DataFrame:
 
 def normalized_log(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "proxy_log").withColumn("host", normalize_host("req_host"))
+
+
+def label_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Model-label rows of hosts labelled inconsistently, held out of the label merge."""
+    return merged_labels(spark, base)[1]
+
+
+def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the visited traffic the keyword table leaves as 'Others', by hosts and by visits."""
+    rollup = host_visit_rollup(spark, base)
+    labelled = hosts.keyword_labels(rollup, table(spark, base, "keyword_rules")).join(rollup, "host")
+    others = F.col("category") == "Others"
+    return labelled.agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.count_if(others).alias("other_hosts"),
+        F.coalesce(F.sum("visits"), F.lit(0)).cast("long").alias("visits"),
+        F.coalesce(F.sum(F.when(others, F.col("visits"))), F.lit(0)).cast("long").alias("other_visits"),
+    ).select(
+        "hosts", "other_hosts", "visits", "other_visits",
+        F.try_divide(F.col("other_visits").cast("double"), F.col("visits").cast("double")).alias("other_share"),
+    )

@@ -73,3 +73,12 @@ WITH h AS (
                           '\.+$', ''), '') AS host
   FROM proxy_log WHERE cn IS NOT NULL)
 SELECT cn, day, count(DISTINCT host) AS hosts, count(*) AS requests FROM h GROUP BY cn, day"""
+
+KEYWORD_OTHERS_SHARE_SQL = f"""WITH {NORMALIZED_VISITS_CTE},
+m AS (SELECT DISTINCT r.host FROM rollup r JOIN keyword_rules k ON contains(r.host, lower(k.keyword)))
+SELECT count(*) AS hosts, count(*) FILTER (WHERE m.host IS NULL) AS other_hosts,
+  CAST(coalesce(sum(visits), 0) AS BIGINT) AS visits,
+  CAST(coalesce(sum(visits) FILTER (WHERE m.host IS NULL), 0) AS BIGINT) AS other_visits,
+  CASE WHEN coalesce(sum(visits), 0) = 0 THEN NULL
+       ELSE coalesce(sum(visits) FILTER (WHERE m.host IS NULL), 0) / sum(visits) END AS other_share
+FROM rollup LEFT JOIN m USING (host)"""

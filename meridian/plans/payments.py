@@ -133,7 +133,7 @@ def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) ->
     run = TableSet(spark, out)
     classified = payments.classify_payments(raw)
     run.write("rejected_payments", classified.where(F.col("reason") != "kept").select(*raw.columns, "reason"))
-    kept = run.write("clean_payments", classified.where(F.col("reason") == "kept").select(*payments.CLEAN_COLUMNS))
+    kept = run.write("clean_payments", payments.clean_payments(raw))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(kept))
     for metric in ("payments", "customers", "revenue", "mean_payment", "retention", "churn", "running_revenue"):
         run.write(f"cohort_matrix_{metric}", cohorts.cohort_matrix(report, metric))
@@ -149,3 +149,20 @@ def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) ->
 def payment_quantiles_exact(spark: SparkSession, base: str) -> DataFrame:
     """Exact counterpart of :func:`approx_payment_quantiles`, for checking its error."""
     return exact_quantiles(clean(spark, base), "final_sum", [0.1, 0.25, 0.5, 0.75, 0.9], by=["month"])
+
+
+def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Raw payment rows that cleaning drops, each with the first rule that dropped it."""
+    return payments.rejected_payments(raw_payments(spark, base))
+
+
+def lifetime_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lifetime job: publish the long report and cohort-by-lifetime tables of retention,
+    churn, LTV and mean payment (lifetimes in numeric order); return the long report."""
+    out = out or work_dir(spark, "lifetime_cohorts")
+    run = TableSet(spark, out)
+    report = run.write("lifetime_report", lifetime_cohort_report(spark, base))
+    for metric in ("retention", "churn", "ltv", "mean_payment"):
+        run.write(f"lifetime_{metric}", cohorts.lifetime_matrix(report, metric))
+    run.commit()
+    return report

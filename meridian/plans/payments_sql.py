@@ -245,3 +245,17 @@ WITH p AS (
 SELECT CASE WHEN st IS DISTINCT FROM 'Completed' THEN 'not_completed' WHEN ts IS NULL THEN 'no_date'
             WHEN final_sum IS NULL THEN 'no_final_sum' ELSE 'kept' END AS reason, count(*) AS rows
 FROM p GROUP BY 1"""
+
+REJECTED_PAYMENTS_SQL = """
+WITH p AS (
+  SELECT *, coalesce(try_strptime(action_date, '%Y-%m-%d %H:%M:%S'), try_strptime(action_date, '%Y-%m-%d'),
+                     try_strptime(action_date, '%d.%m.%Y %H:%M')) AS ts,
+    CASE status WHEN 'Завершена' THEN 'Completed' WHEN 'Отклонена' THEN 'Declined' ELSE status END AS st
+  FROM payments),
+r AS (
+  SELECT *, CASE WHEN st IS DISTINCT FROM 'Completed' THEN 'not_completed' WHEN ts IS NULL THEN 'no_date'
+                 WHEN final_sum IS NULL THEN 'no_final_sum' ELSE 'kept' END AS reason
+  FROM p)
+SELECT id, order_id, customer, action_date, status, type, aim, operation_currency, operation_sum, final_sum,
+  comission_sum, comission_perc, reason
+FROM r WHERE reason <> 'kept'"""

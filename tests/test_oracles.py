@@ -31,6 +31,9 @@ CASES = {
     "group_total": (hosts.group_total, hosts_sql.GROUP_TOTAL_SQL),
     "approx_heavy_hosts": (hosts.approx_heavy_hosts, hosts_sql.APPROX_HEAVY_HOSTS_SQL),
     "approx_daily_user_hosts": (hosts.approx_daily_user_hosts, hosts_sql.APPROX_DAILY_USER_HOSTS_SQL),
+    "rejected_payments": (payments.rejected_payments, payments_sql.REJECTED_PAYMENTS_SQL),
+    "lifetime_tables": (payments.lifetime_tables, payments_sql.LIFETIME_COHORT_REPORT_SQL),
+    "keyword_others_share": (hosts.keyword_others_share, hosts_sql.KEYWORD_OTHERS_SHARE_SQL),
     "journals_prepare": (journals.journals_prepare, journals_sql.JOURNALS_PREPARE_SQL),
     "area_median": (journals.area_median, journals_sql.AREA_MEDIAN_SQL),
     "top_areas_by_median": (journals.top_areas_by_median, journals_sql.TOP_AREAS_BY_MEDIAN_SQL),
@@ -61,3 +64,19 @@ def test_sorted_rows_in_order(spark, sf001, con):
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_label_quarantine_holds_only_conflicts(spark, sf001):
+    q = hosts.label_quarantine(spark, sf001)
+    per_host = {r.host: r["count"] for r in q.groupBy("host").count().collect()}
+    assert all(n >= 2 for n in per_host.values())
+    merged = {r.host for r in hosts.merge_label_sources(spark, sf001).select("host").collect()}
+    assert not (set(per_host) & merged)
+
+
+def test_cohort_matrix_fills_empty_cells(spark, sf001):
+    m = payments.cohort_matrix(spark, sf001, "retention")
+    assert m.columns[0] == "age"
+    assert m.where(" OR ".join(f"`{c}` IS NULL" for c in m.columns[1:])).count() == 0
+    first = m.where("age = 0").first()
+    assert all(first[c] == 1.0 for c in m.columns[1:])
