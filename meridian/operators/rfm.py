@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.numbers import money_sum
 from meridian.operators.positions import exact_quantiles, quantile_columns
+from meridian.session import ensure_checkpoint_dir
 
 METRICS = ("recency", "frequency", "monetary")
 
@@ -73,9 +74,19 @@ def quantile_scores(long: DataFrame, bands: int = 3) -> DataFrame:
     ).drop("edges")
 
 
+def customer_metrics(clean: DataFrame, as_of=None) -> DataFrame:
+    """Per-customer metrics in long form, computed once and pinned with a reliable checkpoint.
+
+    Capping and scoring read them several times (counts, quantiles, joins); without the
+    checkpoint each read would rescan and re-aggregate the payments.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
+    return to_long(rfm_metrics(clean, as_of)).checkpoint(eager=True)
+
+
 def rfm_segments(clean: DataFrame, bands: int = 3, as_of=None) -> DataFrame:
     """One row per scored customer: capped metrics, R/F/M scores and the joined code."""
-    capped = cap_outliers(to_long(rfm_metrics(clean, as_of)))
+    capped = cap_outliers(customer_metrics(clean, as_of))
     scored = quantile_scores(capped, bands)
     wide = scored.groupBy("customer").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in METRICS],
@@ -131,4 +142,4 @@ def histogram(long: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def rfm_histograms(clean: DataFrame, bins: int = 30) -> DataFrame:
-    return histogram(cap_outliers(to_long(rfm_metrics(clean))), bins)
+    return histogram(cap_outliers(customer_metrics(clean)), bins)

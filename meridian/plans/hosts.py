@@ -179,3 +179,10 @@ def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
         "hosts", "other_hosts", "visits", "other_visits",
         F.try_divide(F.col("other_visits").cast("double"), F.col("visits").cast("double")).alias("other_share"),
     )
+
+
+def host_rules_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """The learned rule domains of each category, sorted, for review."""
+    from meridian.operators.reshape import rules_by_category
+
+    return rules_by_category(host_rules(spark, base))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -25,7 +24,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "merid
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    if not checkpoint_dir(spark):
+        # Local sessions (tests, benchmarks) get a private scratch folder per run.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp"))
     return spark
 
 
@@ -38,23 +39,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only when none is set, make a private one.
+    """The checkpoint folder to use: the configured one, else one under the warehouse folder.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    The private fallback exists for local sessions and tests.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. When it
+    is unset, the session's configured ``spark.sql.warehouse.dir`` hosts the folder, so a
+    job never falls back to a machine-local temporary directory.
     """
     found = checkpoint_dir(spark)
     if not found:
-        found = tempfile.mkdtemp(prefix="meridian-ckpt-")
-    spark.sparkContext.setCheckpointDir(found)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = warehouse.rstrip("/") + "/meridian-checkpoints"
+        spark.sparkContext.setCheckpointDir(found)
+        return spark.sparkContext.getCheckpointDir() or found
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
     return spark.sparkContext.getCheckpointDir() or found
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint folder for tables a job writes between steps."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (shared storage) before running this job"
-        )
-    return os.path.join(base.rstrip("/"), *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+    """A folder under the checkpoint folder for tables a job writes between steps."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return "/".join([base, *parts])
