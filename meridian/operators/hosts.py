@@ -80,15 +80,15 @@ def keyword_labels(
     A keyword table of checked small size is broadcast and matched by substring. A larger
     one is matched through an equi-join on character n-grams, then verified.
     """
-    kw = rules.select("priority", "category", F.lower("keyword").alias("keyword"))
+    kw = rules.select("priority", "category", "keyword", F.lower("keyword").alias("_kw"))
     small, hinted = small_side(kw, broadcast_rows)
     h = hosts.select("host").where(F.col("host").isNotNull())
     if hinted:
-        matches = h.join(small, F.instr(F.col("host"), F.col("keyword")) > 0)
+        matches = h.join(small, F.instr(F.col("host"), F.col("_kw")) > 0)
     else:
-        k = int(kw.agg(F.min(F.length("keyword"))).first()[0] or 1)
+        k = int(kw.agg(F.min(F.length("_kw"))).first()[0] or 1)
         k = max(1, min(k, 3))
-        keyed = kw.withColumn("_g", F.substring("keyword", 1, k))
+        keyed = kw.withColumn("_g", F.substring("_kw", 1, k))
         grams = h.select(
             "host",
             F.explode(F.array_distinct(F.transform(
@@ -96,7 +96,7 @@ def keyword_labels(
                 lambda i: F.substring(F.col("host"), i, k),
             ))).alias("_g"),
         )
-        matches = grams.join(keyed, "_g").where(F.instr(F.col("host"), F.col("keyword")) > 0).drop("_g")
+        matches = grams.join(keyed, "_g").where(F.instr(F.col("host"), F.col("_kw")) > 0).drop("_g")
     best = matches.groupBy("host").agg(F.min(F.struct("priority", "category", "keyword")).alias("_b"))
     return hosts.select("host").join(best, "host", "left").select(
         "host",

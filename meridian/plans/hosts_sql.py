@@ -46,7 +46,7 @@ SELECT * FROM requests WHERE kind = 'category' AND position - 1 >= 0 AND positio
 
 KEYWORD_LABELS_SQL = f"""WITH {NORMALIZED_VISITS_CTE},
 m AS (
-  SELECT r.host, k.priority, k.category, lower(k.keyword) AS keyword
+  SELECT r.host, k.priority, k.category, k.keyword
   FROM rollup r JOIN keyword_rules k ON contains(r.host, lower(k.keyword))),
 best AS (SELECT host, arg_min(category, priority) AS category, arg_min(keyword, priority) AS keyword FROM m GROUP BY host)
 SELECT r.host, coalesce(b.category, 'Others') AS category, b.keyword
