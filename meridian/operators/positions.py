@@ -81,8 +81,11 @@ def exact_quantiles(
     ``percentile`` with frequencies; larger inputs take the range-partitioned path.
     """
     by = list(by)
+    ensure_checkpoint_dir(df.sparkSession)
+    # Pinned once: the size check and whichever path follows read the same pairs.
     counted_pairs = (
         df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
     )
     if buffered_pairs > 0 and counted_pairs.limit(buffered_pairs + 1).count() <= buffered_pairs:
         ps = [float(p) for p in probs]

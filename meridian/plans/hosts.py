@@ -19,42 +19,51 @@ DEFAULT_WINDOW_START = dt.datetime(2024, 8, 18, 0, 0, 0)
 # --- visits and lookups -----------------------------------------------------
 
 def host_visit_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Total requests and distinct source files per normalised host; a file read twice counts once."""
     return hosts.visit_rollup(table(spark, base, "visit_counts"))
 
 
 def head_hosts(spark: SparkSession, base: str, share: float = 0.9) -> DataFrame:
+    """The fewest most-visited hosts that together reach ``share`` of all visits, with rank and running share."""
     return hosts.head_hosts(host_visit_rollup(spark, base), share)
 
 
 def lookup_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The lookup work list: one request per head host and kind (category, threat, report) with URL, id and position."""
     return hosts.lookup_requests(head_hosts(spark, base))
 
 
 def slice_rows(spark: SparkSession, base: str, start: int = 0, stop: int = 100) -> DataFrame:
+    """The category requests at zero-based positions [start, stop) of the work list, for batching lookups."""
     return hosts.slice_requests(lookup_requests(spark, base), start, stop)
 
 
 def keyword_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Preliminary category per visited host from the keyword table (lowest priority wins), else 'Others'."""
     return hosts.keyword_labels(host_visit_rollup(spark, base), table(spark, base, "keyword_rules"))
 
 
 # --- labels -------------------------------------------------------------------
 
 def category_codes_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Each category lookup response with its host and its list of category codes ([] when unusable)."""
     return labels.parse_responses(table(spark, base, "url_responses")).select("url", "host", "fetched_at", "codes")
 
 
 def decode_category_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Names of the first two category codes of each host's latest response."""
     parsed = labels.parse_responses(table(spark, base, "url_responses"))
     latest = labels.latest_per_host(parsed, ["codes"])
     return labels.decode_codes(latest, table(spark, base, "category_codes"))
 
 
 def vendor_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """One label per host and vendor from each host's latest vendor report."""
     return labels.vendor_verdicts(table(spark, base, "vendor_reports"))
 
 
 def merged_labels(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """(merged label rows per consistent host, quarantined rows of inconsistently labelled hosts)."""
     return labels.merge_label_sources(
         table(spark, base, "model_labels"),
         decode_category_codes(spark, base),
@@ -63,14 +72,17 @@ def merged_labels(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
 
 
 def merge_label_sources(spark: SparkSession, base: str) -> DataFrame:
+    """One label row per host: model labels, decoded category names and a vendor -> label map."""
     return merged_labels(spark, base)[0]
 
 
 def consensus_label(spark: SparkSession, base: str) -> DataFrame:
+    """Each host's category by majority vote of the voting vendors, falling back to the model label."""
     return labels.consensus(merge_label_sources(spark, base))
 
 
 def host_rules(spark: SparkSession, base: str) -> DataFrame:
+    """One classification rule per labelled host: exact for IPv4-shaped or dotless hosts, else its domain."""
     return hosts.host_rules(consensus_label(spark, base))
 
 
@@ -87,12 +99,14 @@ def learn_host_rules(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def agreement_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """For each ordered pair of label sources, the hosts on which both give the same label."""
     merged = merge_label_sources(spark, base)
     with_cat = merged.join(labels.consensus(merged).select("host", "category"), "host")
     return labels.agreement_matrix(with_cat)
 
 
 def category_site_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts per consensus category and how many of them were decided by vote."""
     return labels.category_site_counts(consensus_label(spark, base))
 
 
@@ -106,10 +120,12 @@ def spread_array(spark: SparkSession, base: str) -> DataFrame:
 # --- classification -------------------------------------------------------------
 
 def classified(spark: SparkSession, base: str) -> DataFrame:
+    """Every proxy-log row with its normalised host and rule category ('other' when no rule matches)."""
     return hosts.classify_requests(table(spark, base, "proxy_log"), host_rules(spark, base))
 
 
 def classify_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Every proxy-log request labelled with a category from the learned host rules, else 'other'."""
     return classified(spark, base).select("ts_millis", "cn", "proxy_service", "req_host", "host", "category")
 
 
@@ -127,36 +143,44 @@ def classify_traffic(
 
 
 def category_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Requests and distinct users per day and category over the whole proxy log."""
     return traffic.daily_category_traffic(classified(spark, base))
 
 
 def category_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Each category's requests, share of all requests and distinct hosts, showing what stays 'other'."""
     return traffic.category_coverage(classified(spark, base))
 
 
 def traffic_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Per proxy service and category: requests, errors, bytes sent and received, distinct hosts."""
     return traffic.traffic_measures(classified(spark, base))
 
 
 def group_total(spark: SparkSession, base: str) -> DataFrame:
+    """Each proxy-log row with its user's total received bytes and request count."""
     log = table(spark, base, "proxy_log").select("ts_millis", "cn", "req_host", "rx_bytes")
     return traffic.group_total(log)
 
 
 def top_values(spark: SparkSession, base: str) -> DataFrame:
+    """The ten proxy requests that received the most bytes."""
     log = table(spark, base, "proxy_log").select("ts_millis", "cn", "req_host", "rx_bytes")
     return traffic.top_rows(log).select("rank", "rx_bytes", "ts_millis", "cn", "req_host")
 
 
 def approx_daily_user_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct hosts and requests per user and day."""
     return traffic.daily_user_hosts(table(spark, base, "proxy_log"))
 
 
 def approx_heavy_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts taking at least 1 % of all proxy requests, with counts and shares."""
     return traffic.heavy_hosts(table(spark, base, "proxy_log"))
 
 
 def normalized_log(spark: SparkSession, base: str) -> DataFrame:
+    """The proxy log with its normalised host column."""
     return table(spark, base, "proxy_log").withColumn("host", normalize_host("req_host"))
 
 

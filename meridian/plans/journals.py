@@ -12,19 +12,23 @@ from meridian.sources.tables import TableSet
 
 
 def journals_prepare(spark: SparkSession, base: str) -> DataFrame:
+    """One row per journal row and subject area with a numeric share of women authors."""
     return journals.prepare_journals(table(spark, base, "journals"))
 
 
 def area_median(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and exact median share of women authors per year and subject area."""
     return journals.area_medians(journals_prepare(spark, base))
 
 
 def top_areas_by_median(spark: SparkSession, base: str, year: int = 2024, n: int = 10) -> DataFrame:
+    """The ``n`` subject areas with the highest median share in ``year``, ranked."""
     medians = area_median(spark, base).where(F.col("year") == year)
     return journals.top_areas(medians, n)
 
 
 def box_stats_top_areas(spark: SparkSession, base: str, year: int = 2024, n: int = 10) -> DataFrame:
+    """Box-plot statistics of the share of women authors for a year's top areas by median."""
     prepared = journals_prepare(spark, base).where(F.col("year") == year)
     top = journals.top_areas(journals.area_medians(prepared), n).select("area")
     return journals.box_stats(prepared.join(top, "area", "left_semi"), ["area"])

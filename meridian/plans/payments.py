@@ -18,10 +18,12 @@ RAW_COLUMNS = [
 
 
 def raw_payments(spark: SparkSession, base: str) -> DataFrame:
+    """The payment export as stored."""
     return table(spark, base, "payments")
 
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
+    """Clean payments (see :func:`meridian.operators.payments.clean_payments`)."""
     return payments.clean_payments(raw_payments(spark, base))
 
 
@@ -31,46 +33,57 @@ def payments_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """Headline figures: customers, paying customers, revenue, commission, operation sum, mean and median."""
     return payments.payment_kpis(clean(spark, base))
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly activity retention per cohort and age."""
     return cohorts.cohort_retention(clean(spark, base))
 
 
 def activity_cohort_report(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly activity cohorts: payments, customers, revenue, mean payment, retention, churn, running revenue."""
     return cohorts.activity_cohorts(clean(spark, base))
 
 
 def cohort_matrix(spark: SparkSession, base: str, metric: str = "retention") -> DataFrame:
+    """Age rows by cohort columns for one activity-cohort metric, empty cells 0."""
     return cohorts.cohort_matrix(cohorts.activity_cohorts(clean(spark, base)), metric)
 
 
 def validated_join(spark: SparkSession, base: str) -> DataFrame:
+    """Cohort sizes attached to cohort cells; fails if a cohort size row is repeated."""
     return cohorts.cohort_sizes_attached(clean(spark, base))
 
 
 def lifetime_cohort_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime cohorts: size, survival retention, step churn, LTV and mean payment per 30-day lifetime."""
     return cohorts.lifetime_cohorts(cohorts.lifetime_input(raw_payments(spark, base)))
 
 
 def rfm_segmentation(spark: SparkSession, base: str) -> DataFrame:
+    """Capped recency, frequency and money per customer, scored in three quantile bands, with the RFM code."""
     return rfm.rfm_segments(clean(spark, base))
 
 
 def rfm_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Thirty equal-width bin counts of each capped RFM metric."""
     return rfm.rfm_histograms(clean(spark, base))
 
 
 def active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Mean daily, weekly and monthly active customers and stickiness."""
     return engagement.active_users(clean(spark, base))
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per month: mean payment, rolling mean, new and cumulative customers, revenue by acquisition month."""
     return engagement.monthly_trend(clean(spark, base))
 
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """One profile row per customer: first and last payment, cohort, lifetime, totals, currencies, RFM code."""
     return engagement.customer_profiles(clean(spark, base))
 
 
@@ -101,22 +114,27 @@ def sort_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls per payment column, in table order."""
     return profile.null_counts(raw_payments(spark, base).select(*RAW_COLUMNS))
 
 
 def null_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Raw status counts among payment rows missing the date, order id, final sum or aim."""
     return profile.null_breakdown(raw_payments(spark, base), ["action_date", "order_id", "final_sum", "aim"])
 
 
 def value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Frequencies and ranks of the raw values of action_date, status and type."""
     return profile.value_counts(raw_payments(spark, base), ["action_date", "status", "type"])
 
 
 def pattern_counts(spark: SparkSession, base: str, pattern: str = "nan") -> DataFrame:
+    """Customer values containing ``pattern`` and those that do not."""
     return profile.pattern_counts(raw_payments(spark, base), "customer", pattern)
 
 
 def distinct_count(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct customers and rows among payments whose raw status means completed."""
     done = F.col("status").isin("Завершена", "Completed")
     return profile.distinct_count(raw_payments(spark, base), "customer", done)
 
