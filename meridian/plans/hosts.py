@@ -18,14 +18,22 @@ DEFAULT_WINDOW_START = dt.datetime(2024, 8, 18, 0, 0, 0)
 
 # --- visits and lookups -----------------------------------------------------
 
-def host_visit_rollup(spark: SparkSession, base: str) -> DataFrame:
+def visits(spark: SparkSession, base: str) -> DataFrame:
     """Total requests and distinct source files per normalised host; a file read twice counts once."""
     return hosts.visit_rollup(table(spark, base, "visit_counts"))
 
 
+def host_visit_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Roll-up job: publish the host visit table and return it."""
+    run = TableSet(spark, out or work_dir(spark, "host_visits"))
+    stored = run.write("host_visits", visits(spark, base))
+    run.commit()
+    return stored
+
+
 def head_hosts(spark: SparkSession, base: str, share: float = 0.9) -> DataFrame:
     """The fewest most-visited hosts that together reach ``share`` of all visits, with rank and running share."""
-    return hosts.head_hosts(host_visit_rollup(spark, base), share)
+    return hosts.head_hosts(visits(spark, base), share)
 
 
 def lookup_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +48,7 @@ def slice_rows(spark: SparkSession, base: str, start: int = 0, stop: int = 100)
 
 def keyword_labels(spark: SparkSession, base: str) -> DataFrame:
     """Preliminary category per visited host from the keyword table (lowest priority wins), else 'Others'."""
-    return hosts.keyword_labels(host_visit_rollup(spark, base), table(spark, base, "keyword_rules"))
+    return hosts.keyword_labels(visits(spark, base), table(spark, base, "keyword_rules"))
 
 
 # --- labels -------------------------------------------------------------------
@@ -71,14 +79,24 @@ def merged_labels(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
     )
 
 
-def merge_label_sources(spark: SparkSession, base: str) -> DataFrame:
+def merged(spark: SparkSession, base: str) -> DataFrame:
     """One label row per host: model labels, decoded category names and a vendor -> label map."""
     return merged_labels(spark, base)[0]
 
 
+def merge_label_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Merge job: publish the merged label rows and the quarantined conflicting rows; return the merged rows."""
+    run = TableSet(spark, out or work_dir(spark, "label_merge"))
+    rows, quarantine = merged_labels(spark, base)
+    run.write("label_quarantine", quarantine)
+    stored = run.write("merged_labels", rows)
+    run.commit()
+    return stored
+
+
 def consensus_label(spark: SparkSession, base: str) -> DataFrame:
     """Each host's category by majority vote of the voting vendors, falling back to the model label."""
-    return labels.consensus(merge_label_sources(spark, base))
+    return labels.consensus(merged(spark, base))
 
 
 def host_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -100,8 +118,8 @@ def learn_host_rules(spark: SparkSession, base: str, out: str | None = None) ->
 
 def agreement_matrix(spark: SparkSession, base: str) -> DataFrame:
     """For each ordered pair of label sources, the hosts on which both give the same label."""
-    merged = merge_label_sources(spark, base)
-    with_cat = merged.join(labels.consensus(merged).select("host", "category"), "host")
+    rows = merged(spark, base)
+    with_cat = rows.join(labels.consensus(rows).select("host", "category"), "host")
     return labels.agreement_matrix(with_cat)
 
 
@@ -191,7 +209,7 @@ def label_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
     """How much of the visited traffic the keyword table leaves as 'Others', by hosts and by visits."""
-    rollup = host_visit_rollup(spark, base)
+    rollup = visits(spark, base)
     labelled = hosts.keyword_labels(rollup, table(spark, base, "keyword_rules")).join(rollup, "host")
     others = F.col("category") == "Others"
     return labelled.agg(

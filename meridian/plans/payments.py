@@ -11,6 +11,8 @@ from meridian.operators.positions import exact_quantiles
 from meridian.session import work_dir
 from meridian.sources.tables import TableSet
 
+COHORT_METRICS = ("payments", "customers", "revenue", "mean_payment", "retention", "churn", "running_revenue")
+
 RAW_COLUMNS = [
     "id", "order_id", "customer", "action_date", "status", "type", "aim", "operation_currency",
     "operation_sum", "final_sum", "comission_sum", "comission_perc",
@@ -27,9 +29,14 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
     return payments.clean_payments(raw_payments(spark, base))
 
 
-def payments_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean payments (see :func:`meridian.operators.payments.clean_payments`)."""
-    return clean(spark, base)
+def payments_clean(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Cleaning job: publish the clean payments and the rejected rows with their rule; return the clean table."""
+    raw = raw_payments(spark, base)
+    run = TableSet(spark, out or work_dir(spark, "payments_clean"))
+    run.write("rejected_payments", payments.rejected_payments(raw))
+    kept = run.write("clean_payments", payments.clean_payments(raw))
+    run.commit()
+    return kept
 
 
 def payment_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -42,9 +49,18 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     return cohorts.cohort_retention(clean(spark, base))
 
 
-def activity_cohort_report(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly activity cohorts: payments, customers, revenue, mean payment, retention, churn, running revenue."""
-    return cohorts.activity_cohorts(clean(spark, base))
+def activity_cohort_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Monthly activity cohorts: payments, customers, revenue, mean payment, retention, churn, running revenue.
+
+    Publishes the long report and one age-by-cohort matrix per metric (empty cells 0,
+    mean payment in whole units) and returns the stored report.
+    """
+    run = TableSet(spark, out or work_dir(spark, "activity_cohorts"))
+    report = run.write("activity_cohorts", cohorts.activity_cohorts(clean(spark, base)))
+    for metric in COHORT_METRICS:
+        run.write(f"cohort_matrix_{metric}", cohorts.cohort_matrix(report, metric))
+    run.commit()
+    return report
 
 
 def cohort_matrix(spark: SparkSession, base: str, metric: str = "retention") -> DataFrame:
@@ -57,7 +73,7 @@ def validated_join(spark: SparkSession, base: str) -> DataFrame:
     return cohorts.cohort_sizes_attached(clean(spark, base))
 
 
-def lifetime_cohort_report(spark: SparkSession, base: str) -> DataFrame:
+def lifetime_report(spark: SparkSession, base: str) -> DataFrame:
     """Lifetime cohorts: size, survival retention, step churn, LTV and mean payment per 30-day lifetime."""
     return cohorts.lifetime_cohorts(cohorts.lifetime_input(raw_payments(spark, base)))
 
@@ -153,7 +169,7 @@ def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) ->
     run.write("rejected_payments", classified.where(F.col("reason") != "kept").select(*raw.columns, "reason"))
     kept = run.write("clean_payments", payments.clean_payments(raw))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(kept))
-    for metric in ("payments", "customers", "revenue", "mean_payment", "retention", "churn", "running_revenue"):
+    for metric in COHORT_METRICS:
         run.write(f"cohort_matrix_{metric}", cohorts.cohort_matrix(report, metric))
     run.write("payment_kpis", payments.payment_kpis(kept))
     run.write("monthly_trend", engagement.monthly_trend(kept))
@@ -179,8 +195,16 @@ def lifetime_tables(spark: SparkSession, base: str, out: str | None = None) -> D
     churn, LTV and mean payment (lifetimes in numeric order); return the long report."""
     out = out or work_dir(spark, "lifetime_cohorts")
     run = TableSet(spark, out)
-    report = run.write("lifetime_report", lifetime_cohort_report(spark, base))
+    report = run.write("lifetime_report", lifetime_report(spark, base))
     for metric in ("retention", "churn", "ltv", "mean_payment"):
         run.write(f"lifetime_{metric}", cohorts.lifetime_matrix(report, metric))
     run.commit()
     return report
+
+
+def lifetime_cohort_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Lifetime cohorts: size, survival retention, step churn, LTV and mean payment per 30-day lifetime.
+
+    Publishes the report and its cohort-by-lifetime tables (see :func:`lifetime_tables`).
+    """
+    return lifetime_tables(spark, base, out)
