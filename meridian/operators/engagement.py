@@ -12,9 +12,11 @@ from meridian.operators.rfm import rfm_segments
 GRAINS = {"dau": "day", "wau": "week", "mau": "month"}
 
 
-def active_users(clean: DataFrame, customer: str = "customer") -> DataFrame:
+def active_users(clean: DataFrame, customer: str = "customer", denominator: str = "wau") -> DataFrame:
     """Mean distinct customers per active day, week and month (truncated) and stickiness.
 
+    Stickiness is dau / ``denominator`` x 100 (``"wau"`` by default, or ``"mau"``).
+
     All three grains come from one scan: each payment is tagged once per grain and a
     single aggregation counts distinct customers per (grain, period).
     """
@@ -29,7 +31,9 @@ def active_users(clean: DataFrame, customer: str = "customer") -> DataFrame:
     row = means.agg(*[F.max(F.when(F.col("grain") == g, F.col("mean").cast("long"))).alias(g) for g in GRAINS])
     return row.select(
         "dau", "wau", "mau",
-        (F.try_divide(F.col("dau").cast("double"), F.col("wau").cast("double")) * F.lit(100.0)).alias("stickiness"),
+        (F.try_divide(F.col("dau").cast("double"), F.col(denominator).cast("double")) * F.lit(100.0)).alias(
+            "stickiness"
+        ),
     )
 
 

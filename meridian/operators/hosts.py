@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.hosts import (
-    LABEL_CHARS,
     is_exact_host,
     last_two_labels,
     normalize_host,
+    subdomain_prefix_ok,
     urlsafe_b64,
     with_scheme,
 )
@@ -135,11 +135,8 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         )).alias("_c"),
     ).select("host", "_c.rule_domain", "_c.exact")
     matched = cands.join(keyed_rules, ["rule_domain", "exact"])
-    plen = F.length("host") - F.length("rule_domain") - F.lit(1)
-    prefix = F.substring(F.col("host"), F.lit(1), plen)
     ok = (F.col("host") == F.col("rule_domain")) | (
-        ~F.col("exact") & (plen > 0) & F.col("host").endswith(F.concat(F.lit("."), F.col("rule_domain")))
-        & prefix.rlike(rf"^{LABEL_CHARS}+(\.{LABEL_CHARS}+)*$")
+        ~F.col("exact") & subdomain_prefix_ok(F.col("host"), F.col("rule_domain"))
     )
     return matched.where(ok).groupBy("host").agg(F.min("category").alias("category"))
 

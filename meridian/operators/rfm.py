@@ -46,13 +46,14 @@ def cap_outliers(long: DataFrame) -> DataFrame:
     ).drop("cap")
 
 
-def quantile_scores(long: DataFrame, bands: int = 3) -> DataFrame:
+def quantile_scores(long: DataFrame, bands: int = 3, ascending: tuple[str, ...] = ()) -> DataFrame:
     """Score values in quantile bands per metric; the lowest band scores highest.
 
     n = min(bands, distinct values); edges are the quantiles at i/n with repeats merged;
     bins are right-closed with the lowest edge included. With b bins, a value scores
     b minus the number of inner edges below it, so a value on an edge takes the lower bin.
-    A constant metric keeps one bin and scores 1.
+    A constant metric keeps one bin and scores 1. Metrics named in ``ascending`` score
+    the other way round (lowest band 1).
     """
     probs = sorted({i / n for n in range(1, bands + 1) for i in range(n + 1)})
     edges_long = exact_quantiles(long, "value", probs, by=["metric"])
@@ -69,8 +70,11 @@ def quantile_scores(long: DataFrame, bands: int = 3) -> DataFrame:
     v = F.col("value")
     below = F.size(F.filter(inner, lambda e: v > e))
     inside = (v >= F.element_at("edges", 1)) & (v <= F.element_at("edges", -1))
+    descending = (bins - below).cast("int")
+    flipped = (below + F.lit(1)).cast("int")
+    score = F.when(F.col("metric").isin(list(ascending)), flipped).otherwise(descending) if ascending else descending
     return long.join(picked, "metric", "left").withColumn(
-        "score", F.when(v.isNotNull() & inside, (bins - below).cast("int"))
+        "score", F.when(v.isNotNull() & inside, score)
     ).drop("edges")
 
 
@@ -84,10 +88,14 @@ def customer_metrics(clean: DataFrame, as_of=None) -> DataFrame:
     return to_long(rfm_metrics(clean, as_of)).checkpoint(eager=True)
 
 
-def rfm_segments(clean: DataFrame, bands: int = 3, as_of=None) -> DataFrame:
-    """One row per scored customer: capped metrics, R/F/M scores and the joined code."""
+def rfm_segments(clean: DataFrame, bands: int = 3, as_of=None, ascending: tuple[str, ...] = ()) -> DataFrame:
+    """One row per scored customer: capped metrics, R/F/M scores and the joined code.
+
+    By default every metric's lowest band scores highest, so the most frequent and
+    highest-spending customers get F = M = 1; ``ascending`` flips chosen metrics.
+    """
     capped = cap_outliers(customer_metrics(clean, as_of))
-    scored = quantile_scores(capped, bands)
+    scored = quantile_scores(capped, bands, ascending)
     wide = scored.groupBy("customer").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in METRICS],
         *[F.max(F.when(F.col("metric") == m, F.col("score"))).alias(k) for m, k in zip(METRICS, "rfm")],

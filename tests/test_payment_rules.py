@@ -161,3 +161,21 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = sorted(tuple(r) for r in cohorts.activity_cohorts(clean).collect())
     b = sorted(tuple(r) for r in cohorts.activity_cohorts(clean.repartition(13, "id")).collect())
     assert a == b
+
+
+def test_lifetime_options(spark):
+    raw = raw_rows(spark, [(1, "a", "2024-01-01 00:00:00", 10.6), (2, "a", "2024-03-05 00:00:00", 10.6),
+                           (3, "b", "2024-02-01 00:00:00", 1.2)])
+    exact = {(r.cohort, r.lifetime): r.mean_payment
+             for r in cohorts.lifetime_cohorts(cohorts.lifetime_input(raw), truncate=False).collect()}
+    assert exact[(dt.date(2024, 1, 1), 2)] == 10.6
+    default = {(r.cohort, r.lifetime): r.ltv for r in cohorts.lifetime_cohorts(cohorts.lifetime_input(raw)).collect()}
+    assert default[(dt.date(2024, 1, 1), 2)] == 0.0  # beyond the latest first payment (February)
+    later = {(r.cohort, r.lifetime): r.ltv for r in cohorts.lifetime_cohorts(
+        cohorts.lifetime_input(raw), as_of=dt.datetime(2024, 3, 1)).collect()}
+    assert later[(dt.date(2024, 1, 1), 2)] == 20.0
+
+
+def test_ascending_scores(spark):
+    got = {r.customer: r.score for r in rfm.quantile_scores(_long(spark, [1, 2, 3, 4, 5, 6]), ascending=("m",)).collect()}
+    assert [got[f"c{i}"] for i in range(6)] == [1, 1, 2, 2, 3, 3]
