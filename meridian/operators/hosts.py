@@ -16,7 +16,7 @@ from meridian.functions.hosts import (
     urlsafe_b64,
     with_scheme,
 )
-from meridian.operators.joins import BROADCAST_ROWS, small_side
+from meridian.operators.joins import BROADCAST_ROWS, salted_left_join, small_side
 from meridian.operators.positions import running_totals
 
 LOOKUP_KINDS = ("category", "threat", "report")
@@ -144,12 +144,12 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:
     """Every log row with its normalised host and rule category (``fallback`` when none matches).
 
-    Distinct hosts are matched once; the result joins back to the log on the host, where
-    AQE broadcasts it when small or splits the hot hosts' partitions when not.
+    Hosts are counted once (a partial aggregate, so a dominant host collapses map-side),
+    each distinct host is matched against the rules once, and the categories join back
+    to the log with the hot hosts salted over several tasks.
     """
     with_host = log.withColumn("host", normalize_host("req_host"))
-    distinct_hosts = with_host.select("host").where(F.col("host").isNotNull()).distinct()
-    cats = host_categories(distinct_hosts, rules)
-    return with_host.join(cats, "host", "left").withColumn(
-        "category", F.coalesce(F.col("category"), F.lit(fallback))
-    )
+    counts = with_host.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    cats = host_categories(counts.select("host").where(F.col("host").isNotNull()), rules)
+    joined = salted_left_join(with_host, cats, "host", counts, salt_from=["host", *log.columns])
+    return joined.withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))

@@ -19,3 +19,49 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def salted_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    key_counts: DataFrame,
+    hot_share: float = 0.001,
+    salts: int = 32,
+    salt_from: list[str] | None = None,
+) -> DataFrame:
+    """Left join ``big`` to ``small`` on ``key`` (null-safe), spreading hot keys over ``salts`` tasks.
+
+    ``key_counts`` holds (key, n) for ``big``. Keys with at least ``hot_share`` of all rows
+    are hot; there are at most 1 / ``hot_share`` of them, so that set is bounded. A hot
+    key's rows get a salt from a hash of their own columns (deterministic, so a retried
+    task sends every row to the same place), and its ``small`` rows are replicated once
+    per salt. Other keys keep salt 0. The join then shuffles on (key, salt): no task
+    receives more than 1 / ``salts`` of a hot key.
+    """
+    total = key_counts.agg(F.sum("n")).scalar()
+    hot = key_counts.where(F.col("n") >= total * F.lit(hot_share)).select(
+        F.col(key).alias("_hk"), F.lit(True).alias("_hot")
+    )
+    hot_b = F.broadcast(hot)  # at most 1 / hot_share rows by construction
+    cols = salt_from or big.columns
+    salted_big = (
+        big.join(hot_b, big[key].eqNullSafe(hot_b["_hk"]), "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.abs(F.xxhash64(*cols)) % salts).otherwise(F.lit(0)))
+        .drop("_hk", "_hot")
+    )
+    small_keyed = small.withColumnRenamed(key, "_sk")
+    replicated = (
+        small_keyed.join(hot_b, small_keyed["_sk"].eqNullSafe(hot_b["_hk"]), "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hk", "_hot")
+    )
+    joined = salted_big.join(
+        replicated,
+        salted_big[key].eqNullSafe(replicated["_sk"]) & (salted_big["_salt"] == replicated["_salt"]),
+        "left",
+    )
+    return joined.drop("_sk", "_salt")

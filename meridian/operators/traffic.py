@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.hosts import normalize_host
+from meridian.operators.joins import salted_left_join
 
 
 def time_window(log: DataFrame, start: dt.datetime, hours: int = 24, ts: str = "ts_millis") -> DataFrame:
@@ -55,13 +56,15 @@ def group_total(log: DataFrame, key: str = "cn", value: str = "rx_bytes") -> Dat
     """Each row with its group's total ``value`` and row count; null keys form one group.
 
     Totals are a partial aggregate joined back on the key (null-safe), not a window: a
-    window would put every row of a hot user into one task.
+    window would put every row of a hot user into one task. The join back salts the hot
+    users' rows over several tasks.
     """
     totals = log.groupBy(key).agg(
         F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(f"user_{value}"),
         F.count(F.lit(1)).alias("user_requests"),
-    ).withColumnRenamed(key, "_k")
-    return log.join(totals, log[key].eqNullSafe(totals["_k"])).drop("_k")
+    )
+    counts = totals.select(key, F.col("user_requests").alias("n"))
+    return salted_left_join(log, totals, key, counts)
 
 
 def top_rows(log: DataFrame, value: str = "rx_bytes", n: int = 10) -> DataFrame:

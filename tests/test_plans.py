@@ -40,3 +40,20 @@ def test_window_and_columns_reach_the_scan(spark, sf001):
     assert "GreaterThan(ts_millis,2024-08-18T00:00)" in text
     assert "LessThanOrEqual(ts_millis,2024-08-19T00:00)" in text
     assert "ReadSchema: struct<ts_millis:timestamp_ntz,req_host:string>" in text
+
+
+def test_salted_join_keeps_every_row_once(spark):
+    from pyspark.sql import functions as F
+
+    from meridian.operators.joins import salted_left_join
+
+    # Made-up rows: one key holds most of them, one key is null, one has no match.
+    big = spark.createDataFrame([("hot", i) for i in range(500)] + [(None, 1), (None, 1), ("cold", 2), ("none", 3)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", "H"), ("cold", "C"), (None, "N")], "k string, label string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    out = salted_left_join(big, small, "k", counts, hot_share=0.1, salts=8)
+    assert out.count() == big.count()
+    got = {r.k: r.label for r in out.select("k", "label").distinct().collect()}
+    assert got == {"hot": "H", "cold": "C", None: "N", "none": None}
+    assert sorted(r.v for r in out.where("k = 'hot'").collect()) == list(range(500))
