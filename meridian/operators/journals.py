@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.joins import small_side
 from meridian.operators.positions import quantile_columns
 
 
@@ -55,6 +56,9 @@ def box_stats(values: DataFrame, by: Sequence[str], value: str = "female_pct") -
     """Quartiles, whiskers (furthest values within 1.5 IQR, never inside the box) and outliers."""
     by = list(by)
     quart = quantile_columns(values, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
+    # One row per group: broadcast when the group count allows, so a dominant group's
+    # values are never gathered into one join task.
+    quart, _ = small_side(quart)
     iqr = F.col("q3") - F.col("q1")
     fenced = values.join(quart, by).withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn(
         "_hi", F.col("q3") + F.lit(1.5) * iqr
@@ -68,7 +72,8 @@ def box_stats(values: DataFrame, by: Sequence[str], value: str = "female_pct") -
     stats = stats.withColumn("low_whisker", F.least(F.col("_wl"), F.col("q1"))).withColumn(
         "high_whisker", F.greatest(F.col("_wh"), F.col("q3"))
     )
-    outside = fenced.join(stats.select(*by, "low_whisker", "high_whisker"), by).where(
+    whiskers, _ = small_side(stats.select(*by, "low_whisker", "high_whisker"))
+    outside = fenced.join(whiskers, by).where(
         (v < F.col("low_whisker")) | (v > F.col("high_whisker"))
     )
     outliers = outside.groupBy(*by).agg(F.sort_array(F.collect_list(v)).alias("outliers"))

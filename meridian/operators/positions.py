@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.operators.joins import small_side
 from meridian.session import ensure_checkpoint_dir
 
 
@@ -109,6 +110,7 @@ def exact_quantiles(
         F.min(F.col("_cum") - F.col("_w")).alias("_gstart"),
         F.max("_cum").alias("_gend"),
     )
+    groups, _ = small_side(groups)
     joined = ranked.join(groups, by)
     start = F.col("_cum") - F.col("_w") - F.col("_gstart")  # first 0-based rank in the group
     end = F.col("_cum") - F.col("_gstart") - F.lit(1)  # last 0-based rank in the group
@@ -162,7 +164,7 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     ranked = running_totals(df, [*[F.col(b) for b in by], *_cols(order)])
     if not by:
         return ranked.withColumnRenamed("_pos", name).drop("_w", "_cum")
-    starts = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"))
+    starts, _ = small_side(ranked.groupBy(*by).agg(F.min("_pos").alias("_start")))
     return (
         ranked.join(starts, by)
         .withColumn(name, (F.col("_pos") - F.col("_start") + F.lit(1)).cast("int"))
