@@ -57,12 +57,17 @@ def activity_cohort_report(spark: SparkSession, base: str, out: str | None = Non
     """
     run = TableSet(spark, out or work_dir(spark, "activity_cohorts"))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(clean(spark, base)))
-    for metric in COHORT_METRICS:
-        run.write(f"cohort_matrix_{metric}", cohorts.cohort_matrix(report, metric))
+    _write_cohort_matrices(run, report)
     run.commit()
     return report
 
 
+def _write_cohort_matrices(run: TableSet, report: DataFrame) -> None:
+    """Age-by-cohort matrices of every metric as one table partitioned by metric."""
+    matrices = cohorts.metric_matrices(report, list(COHORT_METRICS), "age", "cohort", whole=("mean_payment",))
+    run.write("cohort_matrices", matrices, partition_by=["metric"])
+
+
 def cohort_matrix(spark: SparkSession, base: str, metric: str = "retention") -> DataFrame:
     """Age rows by cohort columns for one activity-cohort metric, empty cells 0."""
     return cohorts.cohort_matrix(cohorts.activity_cohorts(clean(spark, base)), metric)
@@ -169,8 +174,7 @@ def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) ->
     run.write("rejected_payments", classified.where(F.col("reason") != "kept").select(*raw.columns, "reason"))
     kept = run.write("clean_payments", payments.clean_payments(raw))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(kept))
-    for metric in COHORT_METRICS:
-        run.write(f"cohort_matrix_{metric}", cohorts.cohort_matrix(report, metric))
+    _write_cohort_matrices(run, report)
     run.write("payment_kpis", payments.payment_kpis(kept))
     run.write("monthly_trend", engagement.monthly_trend(kept))
     run.write("rfm_segments", rfm.rfm_segments(kept))
@@ -196,8 +200,8 @@ def lifetime_tables(spark: SparkSession, base: str, out: str | None = None) -> D
     out = out or work_dir(spark, "lifetime_cohorts")
     run = TableSet(spark, out)
     report = run.write("lifetime_report", lifetime_report(spark, base))
-    for metric in ("retention", "churn", "ltv", "mean_payment"):
-        run.write(f"lifetime_{metric}", cohorts.lifetime_matrix(report, metric))
+    matrices = cohorts.metric_matrices(report, ["retention", "churn", "ltv", "mean_payment"], "cohort", "lifetime")
+    run.write("lifetime_matrices", matrices, partition_by=["metric"])
     run.commit()
     return report
 

@@ -179,3 +179,14 @@ def test_lifetime_options(spark):
 def test_ascending_scores(spark):
     got = {r.customer: r.score for r in rfm.quantile_scores(_long(spark, [1, 2, 3, 4, 5, 6]), ascending=("m",)).collect()}
     assert [got[f"c{i}"] for i in range(6)] == [1, 1, 2, 2, 3, 3]
+
+
+def test_metric_matrices_match_single_pivots(spark, sf001):
+    from meridian.plans import payments as plans
+
+    report = cohorts.activity_cohorts(plans.clean(spark, sf001))
+    both = cohorts.metric_matrices(report, ["retention", "mean_payment"], "age", "cohort", whole=("mean_payment",))
+    for metric in ("retention", "mean_payment"):
+        single = {r["age"]: tuple(r)[1:] for r in cohorts.cohort_matrix(report, metric).collect()}
+        many = {r["age"]: tuple(r)[2:] for r in both.where(F.col("metric") == metric).collect()}
+        assert single == many
