@@ -76,7 +76,11 @@ def box_stats(values: DataFrame, by: Sequence[str], value: str = "female_pct") -
     outside = fenced.join(whiskers, by).where(
         (v < F.col("low_whisker")) | (v > F.col("high_whisker"))
     )
-    outliers = outside.groupBy(*by).agg(F.sort_array(F.collect_list(v)).alias("outliers"))
+    # Repeated outlier values travel once with their count and are expanded after the merge.
+    repeats = outside.groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).cast("int").alias("_k"))
+    outliers = repeats.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_v", "_k"))).alias("_o")).select(
+        *by, F.flatten(F.transform("_o", lambda o: F.array_repeat(o["_v"], o["_k"]))).alias("outliers")
+    )
     return stats.join(outliers, by, "left").select(
         *by, F.col("n").cast("long").alias("n"), "q1", "median", "q3", "low_whisker", "high_whisker",
         F.coalesce(F.col("outliers"), F.array().cast("array<double>")).alias("outliers"),

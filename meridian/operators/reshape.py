@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meridian.operators.joins import small_side
+from meridian.operators.positions import rank_within
+
 AGGREGATES = {
     "nunique": lambda c: F.count_distinct(c),
     "sum": lambda c: F.sum(c),
@@ -34,10 +37,19 @@ def pivot_aggregate(
 
 
 def rules_by_category(rules: DataFrame, category: str = "category", pattern: str = "rule_domain") -> DataFrame:
-    """Sorted distinct patterns per non-null category (list order does not affect matching)."""
-    return rules.where(F.col(category).isNotNull()).groupBy(category).agg(
-        F.array_sort(F.collect_set(pattern)).alias("patterns"), F.count(F.lit(1)).alias("rules")
+    """The distinct patterns of each non-null category, one row each, numbered in ascending order.
+
+    Columns: category, pattern, ``position`` (1-based within the category), ``hosts``
+    (rules with that pattern) and ``rules`` (all rules of the category). A category may
+    hold a large share of all rules, so its list stays long: positions come from a
+    range-partitioned ranking instead of gathering the category into one array.
+    """
+    per = rules.where(F.col(category).isNotNull() & F.col(pattern).isNotNull()).groupBy(category, pattern).agg(
+        F.count(F.lit(1)).alias("hosts")
     )
+    totals, _ = small_side(per.groupBy(category).agg(F.sum("hosts").alias("rules")))
+    ranked = rank_within(per, [category], [pattern], "position")
+    return ranked.join(totals, category).select(category, pattern, "position", "hosts", "rules")
 
 
 def group_bounds(df: DataFrame, key: str, value: str, prefix: str = "") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meridian.catalog import table
 from meridian.functions.hosts import normalize_host
 from meridian.operators import hosts, labels, traffic
+from meridian.operators.reshape import rules_by_category
 from meridian.session import work_dir
 from meridian.sources.tables import TableSet
 
@@ -224,7 +225,5 @@ def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def host_rules_by_category(spark: SparkSession, base: str) -> DataFrame:
-    """The learned rule domains of each category, sorted, for review."""
-    from meridian.operators.reshape import rules_by_category
-
+    """The learned rule domains of each category, one row each numbered in sorted order, for review."""
     return rules_by_category(host_rules(spark, base))

@@ -24,5 +24,5 @@ def test_group_bounds_and_concat(spark):
 def test_rules_by_category(spark):
     rules = spark.createDataFrame([("news", "b.com"), ("news", "a.com"), (None, "c.com"), ("news", "a.com")],
                                   "category string, rule_domain string")
-    got = rules.transform(reshape.rules_by_category).where(F.col("category") == "news").first()
-    assert list(got.patterns) == ["a.com", "b.com"] and got.rules == 3
+    got = rules.transform(reshape.rules_by_category).orderBy("category", "position").collect()
+    assert [tuple(r) for r in got] == [("news", "a.com", 1, 2, 3), ("news", "b.com", 2, 1, 3)]
