@@ -78,6 +78,29 @@ def quantile_scores(long: DataFrame, bands: int = 3, ascending: tuple[str, ...]
     ).drop("edges")
 
 
+def quantile_scores_strict(long: DataFrame, bands: int = 3) -> DataFrame:
+    """Score values in exactly ``bands`` right-closed quantile bins per metric, labelled ``bands``..1.
+
+    Edges are the quantiles at i / ``bands``. Unlike :func:`quantile_scores`, repeated
+    edges are not merged: the job fails with an error naming the metric. The check is
+    an expression in the plan, so it costs no extra pass over the data.
+    """
+    probs = [i / bands for i in range(bands + 1)]
+    edges = exact_quantiles(long, "value", probs, by=["metric"]).groupBy("metric").agg(
+        F.array_sort(F.collect_list("value")).alias("edges")
+    )
+    repeated = F.size(F.array_distinct("edges")) < F.size("edges")
+    guard = F.when(repeated, F.raise_error(F.concat(F.lit("repeated quantile edges in metric "), F.col("metric"))))
+    checked = edges.select("metric", F.coalesce(guard.cast("array<double>"), F.col("edges")).alias("edges"))
+    inner = F.slice(F.col("edges"), 2, F.lit(bands - 1))
+    v = F.col("value")
+    below = F.size(F.filter(inner, lambda e: v > e))
+    inside = (v >= F.element_at("edges", 1)) & (v <= F.element_at("edges", -1))
+    return long.join(checked, "metric", "left").withColumn(
+        "score", F.when(v.isNotNull() & inside, (F.lit(bands) - below).cast("int"))
+    ).drop("edges")
+
+
 def customer_metrics(clean: DataFrame, as_of=None) -> DataFrame:
     """Per-customer metrics in long form, computed once and pinned with a reliable checkpoint.
 

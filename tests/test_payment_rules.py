@@ -93,6 +93,23 @@ def test_quantile_scores(spark, values, scores):
     assert [got[f"c{i}"] for i in range(len(values))] == scores
 
 
+def test_quantile_scores_strict_matches_qcut(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(7)
+    values = rng.sample(range(1000), 40) + [3.5]
+    got = {r.customer: r.score for r in rfm.quantile_scores_strict(_long(spark, values), 4).collect()}
+    expected = pd.qcut(pd.Series(values, dtype=float), 4, labels=[4, 3, 2, 1]).astype(int).tolist()
+    assert [got[f"c{i}"] for i in range(len(values))] == expected
+
+
+def test_quantile_scores_strict_fails_on_repeated_edges(spark):
+    with pytest.raises(Exception, match="repeated quantile edges in metric m"):
+        rfm.quantile_scores_strict(_long(spark, [1, 1, 1, 1, 2, 2, 3, 9])).collect()
+
+
 def test_histogram_matches_numpy(spark):
     import numpy as np
 
