@@ -115,8 +115,13 @@ def _ballots(voters: Sequence[str]) -> Column:
     return F.filter(ballots, lambda b: b["label"].isNotNull() & (b["label"] != F.lit(NOT_A_VOTE)))
 
 
-def consensus(merged: DataFrame, voters: Sequence[str] = VOTERS) -> DataFrame:
-    """Majority label among voters; ties go to the label voted first; else the model label."""
+def consensus_columns(voters: Sequence[str] = VOTERS) -> list[Column]:
+    """category, source and votes of one merged label row, as column expressions.
+
+    Majority label among voters; ties go to the label voted first; else the model label.
+    A per-row projection, so callers can add it to any frame holding ``votes`` and
+    ``cats_gpt`` without a join.
+    """
     ballots = _ballots(voters)
 
     def tally(b):
@@ -129,12 +134,16 @@ def consensus(merged: DataFrame, voters: Sequence[str] = VOTERS) -> DataFrame:
 
     winner = F.array_max(F.transform(ballots, tally))
     voted = F.size(ballots) > 0
-    return merged.select(
-        "host",
+    return [
         F.when(voted, winner["label"]).otherwise(F.col("cats_gpt")).alias("category"),
         F.when(voted, F.lit("vote")).otherwise(F.lit("model")).alias("source"),
         F.when(voted, winner["n"]).otherwise(F.lit(0)).cast("int").alias("votes"),
-    )
+    ]
+
+
+def consensus(merged: DataFrame, voters: Sequence[str] = VOTERS) -> DataFrame:
+    """Majority label among voters; ties go to the label voted first; else the model label."""
+    return merged.select("host", *consensus_columns(voters))
 
 
 def label_sources(merged_with_category: DataFrame, voters: Sequence[str] = VOTERS) -> list[tuple[str, Column]]:

@@ -120,8 +120,7 @@ def learn_host_rules(spark: SparkSession, base: str, out: str | None = None) ->
 def agreement_matrix(spark: SparkSession, base: str) -> DataFrame:
     """For each ordered pair of label sources, the hosts on which both give the same label."""
     rows = merged(spark, base)
-    with_cat = rows.join(labels.consensus(rows).select("host", "category"), "host")
-    return labels.agreement_matrix(with_cat)
+    return labels.agreement_matrix(rows.select("*", labels.consensus_columns()[0]))
 
 
 def category_site_counts(spark: SparkSession, base: str) -> DataFrame:
