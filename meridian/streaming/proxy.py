@@ -107,6 +107,9 @@ def hourly_category_counts(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The classifier reads the batch several times (host counts, hot-key check, join);
+        # persisting it keeps the source and de-duplication state from running once per read.
+        batch.persist()
         classified = classify_requests(batch, rules)
         partial = classified.groupBy(
             F.date_trunc("hour", F.col("ts_millis")).cast("timestamp_ntz").alias("hour"), "category"
@@ -121,6 +124,7 @@ def hourly_category_counts(
             .partitionBy("batch")
             .parquet(out_dir)
         )
+        batch.unpersist()
 
     query = (
         rows.writeStream.foreachBatch(write_batch)

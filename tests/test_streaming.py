@@ -47,3 +47,52 @@ def test_ingest_restarts_without_loss_or_repeats(spark):
     assert got.distinct().count() == 120
     assert {r.host for r in got.select("host").distinct().collect()} == {f"h{i}.example.com" for i in range(4)}
     assert got.where(F.col("day") != F.to_date("ts_millis")).count() == 0
+
+
+def test_hourly_counts_match_brute_force_across_restart(spark):
+    # Made-up requests: repeated deliveries, one row 3 days late (counted), one 5 days late (left out).
+    base = dt.datetime(2024, 8, 1)
+    files = [[], [], []]
+    for i in range(90):
+        ts = base + dt.timedelta(minutes=7 * i)
+        host = "other.test" if i % 7 == 0 else f"H{i % 4}.example.com:443"
+        row = (ts, f"u{i % 3}", "10.0.0.1", 8080, "https", None, host, i, 2 * i, ts + dt.timedelta(seconds=30))
+        files[i // 30].append(row)
+        if i % 5 == 0:
+            files[i // 30].append(row)
+    last_ingest = max(r[-1] for r in files[2])
+    late = (base, "u9", "10.0.0.1", 8080, "https", None, "h1.example.com", 5, 5, last_ingest + dt.timedelta(minutes=1))
+    too_late = (last_ingest - dt.timedelta(days=5), "u9", "10.0.0.1", 8080, "https", None, "h2.example.com", 7, 7,
+                last_ingest + dt.timedelta(minutes=2))
+    late = (last_ingest - dt.timedelta(days=3), *late[1:])
+    files[2] += [late, too_late]
+
+    rules = spark.createDataFrame([("h0.example.com", "example.com", False, "web")],
+                                  "host string, rule_domain string, exact boolean, category string")
+    work = tempfile.mkdtemp(prefix="run-hourly-", dir="/tmp")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+
+    def land(k):
+        staged = os.path.join(work, f"staged-{k}")
+        spark.createDataFrame(files[k], proxy.PROXY_SCHEMA).coalesce(1).write.parquet(staged)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(staged, name), os.path.join(landing, f"{k}-{name}"))
+
+    land(0)
+    land(1)
+    proxy.hourly_category_counts(spark, landing, rules, out, ckpt)
+    land(2)
+    proxy.hourly_category_counts(spark, landing, rules, out, ckpt)  # restart from the checkpoint
+
+    expected = {}
+    for r in {r for f in files for r in f}:
+        ts, host, tx, rx, ingest = r[0], r[6], r[7], r[8], r[9]
+        if ingest > ts + dt.timedelta(days=4):
+            continue
+        key = (ts.replace(minute=0, second=0, microsecond=0), "web" if "example.com" in host else "other")
+        n, b = expected.get(key, (0, 0))
+        expected[key] = (n + 1, b + tx + rx)
+    got = {(r.hour, r.category): (r.requests, r.bytes) for r in proxy.read_hourly_counts(spark, out).collect()}
+    assert got == expected
