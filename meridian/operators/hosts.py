@@ -18,6 +18,7 @@ from meridian.functions.hosts import (
 )
 from meridian.operators.joins import BROADCAST_ROWS, salted_left_join, small_side
 from meridian.operators.positions import running_totals
+from meridian.session import ensure_checkpoint_dir
 
 LOOKUP_KINDS = ("category", "threat", "report")
 
@@ -141,15 +142,23 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.where(ok).groupBy("host").agg(F.min("category").alias("category"))
 
 
-def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:
+def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other", pin: bool = True) -> DataFrame:
     """Every log row with its normalised host and rule category (``fallback`` when none matches).
 
     Hosts are counted once (a partial aggregate, so a dominant host collapses map-side),
     each distinct host is matched against the rules once, and the categories join back
     to the log with the hot hosts salted over several tasks.
+
+    The per-host counts feed the rule match, the hot-host check and the salted join.
+    With ``pin`` they are written once with a reliable checkpoint, so the log is scanned
+    twice in all (counts, then the join) instead of once per use. A caller whose log is
+    already persisted (a stream's micro-batch) can pass ``pin=False``.
     """
     with_host = log.withColumn("host", normalize_host("req_host"))
     counts = with_host.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    if pin:
+        ensure_checkpoint_dir(log.sparkSession)
+        counts = counts.checkpoint(eager=True)
     cats = host_categories(counts.select("host").where(F.col("host").isNotNull()), rules)
-    joined = salted_left_join(with_host, cats, "host", counts, salt_from=["host", *log.columns])
+    joined = salted_left_join(with_host, cats, "host", counts)
     return joined.withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))

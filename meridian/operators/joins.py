@@ -34,20 +34,26 @@ def salted_left_join(
 
     ``key_counts`` holds (key, n) for ``big``. Keys with at least ``hot_share`` of all rows
     are hot; there are at most 1 / ``hot_share`` of them, so that set is bounded. A hot
-    key's rows get a salt from a hash of their own columns (deterministic, so a retried
-    task sends every row to the same place), and its ``small`` rows are replicated once
-    per salt. Other keys keep salt 0. The join then shuffles on (key, salt): no task
-    receives more than 1 / ``salts`` of a hot key.
+    key's rows get a salt from a hash of the input partition id and the ``salt_from``
+    columns (default: the key), and its ``small`` rows are replicated once per salt.
+    Other keys keep salt 0. The join then shuffles on (key, salt), so a hot key's rows
+    from different input splits land in different tasks, even when they are exact copies.
+
+    The salt is computed in the stage that reads ``big`` (the hot-key check is a
+    broadcast join), so a retried task gives every row the same salt. Every salt meets
+    a full copy of the key's ``small`` rows, so each row is joined exactly once. Only
+    the named columns are hashed, which leaves column pruning of ``big`` intact.
     """
     total = key_counts.agg(F.sum("n")).scalar()
     hot = key_counts.where(F.col("n") >= total * F.lit(hot_share)).select(
         F.col(key).alias("_hk"), F.lit(True).alias("_hot")
     )
     hot_b = F.broadcast(hot)  # at most 1 / hot_share rows by construction
-    cols = salt_from or big.columns
+    cols = salt_from or [key]
+    spread = F.abs(F.xxhash64(F.spark_partition_id(), *cols)) % salts
     salted_big = (
         big.join(hot_b, big[key].eqNullSafe(hot_b["_hk"]), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.abs(F.xxhash64(*cols)) % salts).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
         .drop("_hk", "_hot")
     )
     small_keyed = small.withColumnRenamed(key, "_sk")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.hosts import normalize_host
 from meridian.operators.joins import salted_left_join
+from meridian.session import ensure_checkpoint_dir
 
 
 def time_window(log: DataFrame, start: dt.datetime, hours: int = 24, ts: str = "ts_millis") -> DataFrame:
@@ -59,10 +60,12 @@ def group_total(log: DataFrame, key: str = "cn", value: str = "rx_bytes") -> Dat
     window would put every row of a hot user into one task. The join back salts the hot
     users' rows over several tasks.
     """
+    ensure_checkpoint_dir(log.sparkSession)
+    # Pinned once: the totals are both the joined side and the hot-key counts.
     totals = log.groupBy(key).agg(
         F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(f"user_{value}"),
         F.count(F.lit(1)).alias("user_requests"),
-    )
+    ).checkpoint(eager=True)
     counts = totals.select(key, F.col("user_requests").alias("n"))
     return salted_left_join(log, totals, key, counts)
 

@@ -110,7 +110,7 @@ def hourly_category_counts(
         # The classifier reads the batch several times (host counts, hot-key check, join);
         # persisting it keeps the source and de-duplication state from running once per read.
         batch.persist()
-        classified = classify_requests(batch, rules)
+        classified = classify_requests(batch, rules, pin=False)
         partial = classified.groupBy(
             F.date_trunc("hour", F.col("ts_millis")).cast("timestamp_ntz").alias("hour"), "category"
         ).agg(
