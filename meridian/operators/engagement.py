@@ -43,17 +43,23 @@ def monthly_trend(clean: DataFrame, customer: str = "customer", amount: str = "f
     The month windows see one row per calendar month, so they stay small at any scale.
     """
     cm = customer_months(clean, customer, amount)
-    per_month = cm.groupBy("month").agg(
-        (F.sum("revenue") / F.sum("payments")).cast("double").alias("_mean"),
-        F.count(F.when(F.col("age") == 0, F.lit(1))).alias("new_customers"),
-    )
-    acquired = cm.groupBy(F.col("cohort").alias("month")).agg(
-        F.rint(F.sum("revenue").cast("double")).alias("acquisition_revenue")
+    # Each customer-month row counts once under its payment month and once under its
+    # cohort (acquisition) month; one aggregation then gives both views, reading the
+    # payments once. Every cohort month is also a payment month, so no month is lost.
+    tagged = cm.select(F.explode(F.array(
+        F.struct(F.col("month").alias("month"), F.lit(False).alias("_acq"), "payments", "revenue", "age"),
+        F.struct(F.col("cohort").alias("month"), F.lit(True).alias("_acq"), "payments", "revenue", "age"),
+    )).alias("_t")).select("_t.*")
+    paid = ~F.col("_acq")
+    per_month = tagged.groupBy("month").agg(
+        (F.sum(F.when(paid, F.col("revenue"))) / F.sum(F.when(paid, F.col("payments")))).cast("double").alias("_mean"),
+        F.count(F.when(paid & (F.col("age") == 0), F.lit(1))).alias("new_customers"),
+        F.rint(F.sum(F.when(F.col("_acq"), F.col("revenue"))).cast("double")).alias("acquisition_revenue"),
     )
     ordered = Window.orderBy("month")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
-        per_month.join(acquired, "month", "left")
+        per_month
         .withColumn("acquisition_revenue", F.coalesce(F.col("acquisition_revenue"), F.lit(0.0)))
         .withColumn("mean_payment", round_half_even(F.col("_mean")))
         .withColumn("rolling_mean", (F.col("mean_payment") + F.lag("mean_payment").over(ordered)) / F.lit(2.0))

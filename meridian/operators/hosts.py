@@ -44,8 +44,9 @@ def visit_rollup(visits: DataFrame) -> DataFrame:
 
 def head_hosts(rollup: DataFrame, share: float = 0.9) -> DataFrame:
     """The fewest top hosts (visits desc, host asc) whose visits reach ``share`` of all visits."""
-    total = rollup.agg(F.sum("visits")).scalar()
     ranked = running_totals(rollup, [F.desc("visits"), F.asc("host")], "visits")
+    # The last running total is the sum of all visits; it reads the pinned ranking, not the input again.
+    total = ranked.agg(F.max("_cum")).scalar()
     before = (F.col("_cum") - F.col("visits")) / total
     return ranked.where((total > 0) & (before < F.lit(share))).select(
         "host",

@@ -23,7 +23,7 @@ def rfm_metrics(clean: DataFrame, as_of=None) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("frequency"),
         money_sum("amount_rub").alias("monetary"),
     )
-    ref = F.lit(as_of).cast("date") if as_of is not None else clean.agg(F.max("day")).scalar()
+    ref = F.lit(as_of).cast("date") if as_of is not None else per.agg(F.max("_last")).scalar()
     return per.select(
         "customer",
         F.datediff(ref, F.col("_last")).cast("double").alias("recency"),

@@ -36,10 +36,16 @@ def daily_category_traffic(classified: DataFrame) -> DataFrame:
 
 
 def category_coverage(classified: DataFrame) -> DataFrame:
-    total = classified.agg(F.count(F.lit(1))).scalar()
-    return classified.groupBy("category").agg(
+    """Requests, share of all requests and distinct hosts per category.
+
+    The total is summed over the per-category rows (a bounded label vocabulary) in one
+    window, so the classified log is produced once, not again for a total.
+    """
+    per = classified.groupBy("category").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("host").alias("hosts")
-    ).select("category", "requests", (F.col("requests") / total).alias("share"), "hosts")
+    )
+    total = F.sum("requests").over(Window.partitionBy())
+    return per.select("category", "requests", (F.col("requests") / total).alias("share"), "hosts")
 
 
 def traffic_measures(classified: DataFrame) -> DataFrame:
@@ -100,10 +106,13 @@ def heavy_hosts(log: DataFrame, threshold: float = 0.01) -> DataFrame:
     Counting is a partial aggregate per host, so even a host holding a large share of
     the log is combined map-side before the shuffle.
     """
-    total = log.agg(F.count(F.lit(1))).scalar()
-    per = log.select(normalize_host("req_host").alias("host")).where(F.col("host").isNotNull()).groupBy("host").agg(
+    ensure_checkpoint_dir(log.sparkSession)
+    # Per-host counts (null host included, as it counts towards the total) pinned once;
+    # the total is their sum, so the log is read a single time.
+    per = log.select(normalize_host("req_host").alias("host")).groupBy("host").agg(
         F.count(F.lit(1)).alias("requests")
-    )
-    return per.where(F.col("requests") >= total * F.lit(threshold)).select(
+    ).checkpoint(eager=True)
+    total = per.agg(F.sum("requests")).scalar()
+    return per.where(F.col("host").isNotNull()).where(F.col("requests") >= total * F.lit(threshold)).select(
         "host", "requests", (F.col("requests") / total).alias("share")
     )
