@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimension tables up to this many rows are shipped to every task instead of shuffled.
+# Dimension tables up to this many rows, and this many bytes of data, are shipped to
+# every task instead of shuffled.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Broadcast-hinted ``df`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def _row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of one row's size: 8 bytes per fixed-width value plus the text and binary lengths."""
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("long") + F.lit(8))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)).cast("long") + F.lit(8))
+        else:
+            parts.append(F.lit(8).cast("long"))
+    total = F.lit(0).cast("long")
+    for p in parts:
+        total = total + p
+    return total
 
-    Returns the frame and whether it was hinted. Counting a dimension table is cheap;
-    larger tables are left to the planner (sort-merge join, AQE skew handling).
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Broadcast-hinted ``df`` when it has at most ``max_rows`` rows and ``max_bytes`` of data, else ``df`` unchanged.
+
+    Returns the frame and whether it was hinted. Both bounds are measured in one pass
+    over at most ``max_rows + 1`` rows; larger tables are left to the planner
+    (sort-merge join, AQE skew handling).
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    seen = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first()
+    if seen["n"] <= max_rows and (seen["b"] or 0) <= max_bytes:
         return F.broadcast(df), True
     return df, False
 

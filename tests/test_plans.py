@@ -57,3 +57,14 @@ def test_salted_join_keeps_every_row_once(spark):
     got = {r.k: r.label for r in out.select("k", "label").distinct().collect()}
     assert got == {"hot": "H", "cold": "C", None: "N", "none": None}
     assert sorted(r.v for r in out.where("k = 'hot'").collect()) == list(range(500))
+
+
+def test_small_side_checks_rows_and_bytes(spark):
+    from meridian.operators.joins import small_side
+
+    wide = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "k int, text string")
+    assert small_side(wide, max_rows=100, max_bytes=100_000)[1]
+    assert not small_side(wide, max_rows=100, max_bytes=5_000)[1]
+    assert not small_side(wide, max_rows=9, max_bytes=100_000)[1]
+    empty = spark.createDataFrame([], "k int, text string")
+    assert small_side(empty)[1]
