@@ -75,23 +75,34 @@ def slice_requests(requests: DataFrame, start: int = 0, stop: int = 100, kind: s
 
 
 def keyword_labels(
-    hosts: DataFrame, rules: DataFrame, fallback: str = "Others", broadcast_rows: int = BROADCAST_ROWS
+    hosts: DataFrame,
+    rules: DataFrame,
+    fallback: str = "Others",
+    broadcast_rows: int = BROADCAST_ROWS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Category of the lowest-priority keyword contained in each host, else ``fallback``.
+    """Category of the lowest-priority keyword contained in each distinct host, else ``fallback``.
 
-    A keyword table of checked small size is broadcast and matched by substring. A larger
-    one is matched through an equi-join on character n-grams, then verified.
+    Columns: host, category, keyword and the ``keep`` columns of ``hosts`` (one value
+    per host, such as its visits). A keyword table of checked small size is broadcast
+    and matched by substring in a left join straight on ``hosts``, so the hosts are read
+    once and, when they come grouped by host, the per-host choice needs no new shuffle.
+    A larger table is matched through an equi-join on character n-grams, then verified.
     """
+    keep = list(keep)
     kw = rules.select("priority", "category", "keyword", F.lower("keyword").alias("_kw"))
     small, hinted = small_side(kw, broadcast_rows)
-    h = hosts.select("host").where(F.col("host").isNotNull())
+    base = hosts.select("host", *keep)
     if hinted:
-        matches = h.join(small, F.instr(F.col("host"), F.col("_kw")) > 0)
+        hit = F.col("host").isNotNull() & (F.instr(F.col("host"), F.col("_kw")) > 0)
+        labelled = base.join(small, hit, "left").groupBy("host", *keep).agg(
+            F.min(F.when(F.col("_kw").isNotNull(), F.struct("priority", "category", "keyword"))).alias("_b")
+        )
     else:
         k = int(kw.agg(F.min(F.length("_kw"))).first()[0] or 1)
         k = max(1, min(k, 3))
         keyed = kw.withColumn("_g", F.substring("_kw", 1, k))
-        grams = h.select(
+        grams = base.select("host").where(F.col("host").isNotNull()).select(
             "host",
             F.explode(F.array_distinct(F.transform(
                 F.sequence(F.lit(1), F.greatest(F.length("host") - k + 1, F.lit(1))),
@@ -99,11 +110,13 @@ def keyword_labels(
             ))).alias("_g"),
         )
         matches = grams.join(keyed, "_g").where(F.instr(F.col("host"), F.col("_kw")) > 0).drop("_g")
-    best = matches.groupBy("host").agg(F.min(F.struct("priority", "category", "keyword")).alias("_b"))
-    return hosts.select("host").join(best, "host", "left").select(
+        best = matches.groupBy("host").agg(F.min(F.struct("priority", "category", "keyword")).alias("_b"))
+        labelled = base.join(best, "host", "left")
+    return labelled.select(
         "host",
         F.coalesce(F.col("_b.category"), F.lit(fallback)).alias("category"),
         F.col("_b.keyword").alias("keyword"),
+        *keep,
     )
 
 

@@ -209,8 +209,7 @@ def label_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
     """How much of the visited traffic the keyword table leaves as 'Others', by hosts and by visits."""
-    rollup = visits(spark, base)
-    labelled = hosts.keyword_labels(rollup, table(spark, base, "keyword_rules")).join(rollup, "host")
+    labelled = hosts.keyword_labels(visits(spark, base), table(spark, base, "keyword_rules"), keep=["visits"])
     others = F.col("category") == "Others"
     return labelled.agg(
         F.count(F.lit(1)).alias("hosts"),
