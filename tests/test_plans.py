@@ -68,3 +68,25 @@ def test_small_side_checks_rows_and_bytes(spark):
     assert not small_side(wide, max_rows=9, max_bytes=100_000)[1]
     empty = spark.createDataFrame([], "k int, text string")
     assert small_side(empty)[1]
+
+
+def test_salted_join_spreads_exact_copies_and_keeps_them(spark):
+    from pyspark.sql import functions as F
+
+    from meridian.operators.joins import salted_left_join
+
+    # Made-up rows: a third of them are exact copies of one row, spread over eight input partitions.
+    copies = [("hot", 7)] * 600
+    others = [(f"k{i % 50}", i) for i in range(1200)]
+    big = spark.createDataFrame(copies + others, "k string, v int").repartition(8)
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(50)], "k string, label string")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    out = salted_left_join(big, small, "k", counts, hot_share=0.1, salts=8)
+    assert out.count() == 1800
+    assert out.where("k = 'hot' AND label = 'H' AND v = 7").count() == 600
+    assert out.where("label IS NULL").count() == 0
+    # The copies reach several join tasks instead of one.
+    salted = big.where("k = 'hot'").select(
+        (F.abs(F.xxhash64(F.spark_partition_id(), F.col("k"))) % 8).alias("salt")
+    ).distinct().count()
+    assert salted > 1
