@@ -59,7 +59,7 @@ def test_salted_join_keeps_every_row_once(spark):
     assert sorted(r.v for r in out.where("k = 'hot'").collect()) == list(range(500))
 
 
-def test_small_side_checks_rows_and_bytes(spark):
+def test_small_side_bounds_rows_and_bytes(spark):
     from meridian.operators.joins import small_side
 
     wide = spark.createDataFrame([(i, "x" * 1000) for i in range(10)], "k int, text string")
