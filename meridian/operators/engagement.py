@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.functions.numbers import MONEY, money_sum, round_half_even
+from meridian.functions.numbers import money_sum, round_half_even
 from meridian.operators.cohorts import customer_months
-from meridian.operators.rfm import rfm_segments
+from meridian.operators.rfm import rfm_from_customers, scored_segments, to_long
+from meridian.session import ensure_checkpoint_dir
 
 GRAINS = {"dau": "day", "wau": "week", "mau": "month"}
 
@@ -74,16 +75,21 @@ def monthly_trend(clean: DataFrame, customer: str = "customer", amount: str = "f
 
 
 def customer_profiles(clean: DataFrame) -> DataFrame:
-    """One row per customer: first/last day, cohort, lifetime, totals, currencies and RFM code."""
+    """One row per customer: first/last day, cohort, lifetime, totals, currencies and RFM code.
+
+    The per-customer aggregate is pinned once (reliable checkpoint) and feeds both the
+    profile and the RFM scores, so the payments are read a single time.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
     per = clean.groupBy("customer").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("payments"),
         money_sum("final_sum").alias("revenue"),
-        F.sum(F.col("amount_rub").cast(MONEY)).cast("double").alias("revenue_rub"),
+        money_sum("amount_rub").alias("revenue_rub"),
         F.array_sort(F.collect_set("operation_currency")).alias("currencies"),
-    )
-    codes = rfm_segments(clean).select("customer", "rfm")
+    ).checkpoint(eager=True)
+    codes = scored_segments(to_long(rfm_from_customers(per))).select("customer", "rfm")
     return per.join(codes, "customer", "left").select(
         "customer", "first_day", "last_day",
         F.trunc("first_day", "month").alias("cohort"),

@@ -19,16 +19,25 @@ METRICS = ("recency", "frequency", "monetary")
 def rfm_metrics(clean: DataFrame, as_of=None) -> DataFrame:
     """Per customer: days since last payment (to ``as_of`` or the latest day), payments, rouble sum."""
     per = clean.groupBy("customer").agg(
-        F.max("day").alias("_last"),
-        F.count(F.lit(1)).cast("double").alias("frequency"),
-        money_sum("amount_rub").alias("monetary"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("payments"),
+        money_sum("amount_rub").alias("revenue_rub"),
     )
-    ref = F.lit(as_of).cast("date") if as_of is not None else per.agg(F.max("_last")).scalar()
+    return rfm_from_customers(per, as_of)
+
+
+def rfm_from_customers(per: DataFrame, as_of=None) -> DataFrame:
+    """RFM metrics from per-customer rows holding ``last_day``, ``payments`` and ``revenue_rub``.
+
+    Lets a job that already aggregates payments per customer score them without a
+    second pass over the payments.
+    """
+    ref = F.lit(as_of).cast("date") if as_of is not None else per.agg(F.max("last_day")).scalar()
     return per.select(
         "customer",
-        F.datediff(ref, F.col("_last")).cast("double").alias("recency"),
-        "frequency",
-        "monetary",
+        F.datediff(ref, F.col("last_day")).cast("double").alias("recency"),
+        F.col("payments").cast("double").alias("frequency"),
+        F.col("revenue_rub").alias("monetary"),
     )
 
 
@@ -117,7 +126,12 @@ def rfm_segments(clean: DataFrame, bands: int = 3, as_of=None, ascending: tuple[
     By default every metric's lowest band scores highest, so the most frequent and
     highest-spending customers get F = M = 1; ``ascending`` flips chosen metrics.
     """
-    capped = cap_outliers(customer_metrics(clean, as_of))
+    return scored_segments(customer_metrics(clean, as_of), bands, ascending)
+
+
+def scored_segments(metrics: DataFrame, bands: int = 3, ascending: tuple[str, ...] = ()) -> DataFrame:
+    """Capping, scoring and the RFM code for long-form metrics ``(customer, metric, value)``."""
+    capped = cap_outliers(metrics)
     scored = quantile_scores(capped, bands, ascending)
     wide = scored.groupBy("customer").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in METRICS],
