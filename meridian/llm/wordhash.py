@@ -21,6 +21,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACES = ~_SPACE
+# Words of ASCII letters, digits and everything beyond ASCII; punctuation separates.
+PUNCTUATION = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _RANDOM = np.random.default_rng(20).integers(1, 1 << 63, 512, dtype=np.uint64) | np.uint64(1)
 _BYTE = _RANDOM[:256]
 _STEP = _RANDOM[256:]
@@ -63,10 +66,10 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = end
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """White-space separated words, with A-Z lower-cased."""
+def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = SPACES) -> Words:
+    """Runs of ``word_bytes`` (white-space separated words unless told otherwise), with A-Z lower-cased."""
     data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = word_bytes[data]
     opens, closes = inside.copy(), inside.copy()
     if len(data):
         opens[1:] &= ~inside[:-1]
