@@ -179,10 +179,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.struct("start", "end"))),
         F.array().cast("array<struct<start:int,end:int>>"),
         lambda done, s: F.when(
-            F.element_at(done, -1)["end"] >= s["start"],
+            F.try_element_at(done, F.lit(-1))["end"] >= s["start"],
             F.concat(
                 F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))),
+                F.array(F.struct(F.try_element_at(done, F.lit(-1))["start"].alias("start"), F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))),
             ),
         ).otherwise(F.concat(done, F.array(s))),
     )
