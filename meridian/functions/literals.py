@@ -13,15 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A single- or double-quoted string with backslash escapes, a run of unquoted text, or a stray quote.
-_SEGMENTS = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
+# Possessive repeats keep the matcher's stack flat on very long strings.
+_SEGMENTS = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^'"]+|['"]"""
+# Whole pairs of backslashes: what follows them is not escaped by them.
+_PAIRS = r"(?<!\\)((?:\\\\)*+)"
 
 
-def _single_to_double(seg: Column) -> Column:
+def _quoted_to_json(seg: Column) -> Column:
+    """A quoted string as a JSON string: quotes and two-digit escapes rewritten, other escapes kept."""
     inner = F.substring(seg, F.lit(2), F.length(seg) - F.lit(2))
-    inner = F.regexp_replace(inner, r"\\'", "'")
-    inner = F.regexp_replace(inner, r'\\"', '"')
-    inner = F.regexp_replace(inner, '"', r'\\"')
-    inner = F.regexp_replace(inner, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    inner = F.regexp_replace(inner, _PAIRS + r"\\'", "$1'")
+    inner = F.regexp_replace(inner, _PAIRS + '"', r'$1\\"')
+    inner = F.regexp_replace(inner, _PAIRS + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     return F.concat(F.lit('"'), inner, F.lit('"'))
 
 
@@ -36,9 +39,8 @@ def literal_to_json(text: Column) -> Column:
     segs = F.regexp_extract_all(text, F.lit(_SEGMENTS), 0)
 
     def convert(seg: Column) -> Column:
-        single = seg.startswith("'") & seg.endswith("'") & (F.length(seg) >= 2)
-        double = seg.startswith('"')
-        return F.when(single, _single_to_double(seg)).when(double, seg).otherwise(_bare_tokens(seg))
+        quoted = seg.rlike("^['\"]") & (F.length(seg) >= 2)
+        return F.when(quoted, _quoted_to_json(seg)).otherwise(_bare_tokens(seg))
 
     joined = F.trim(F.array_join(F.transform(segs, convert), ""))
     return F.when(joined.rlike(r"^(?s)\{.*\}$"), joined)

@@ -45,6 +45,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
     Values holding the separator, quotes or line breaks are quoted with doubled quotes;
     null is an empty field and the empty string is a quoted empty field, so both read back.
+    Blanks around a value are kept.
     """
     (
         df.write.mode("overwrite")
@@ -53,6 +54,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -94,6 +97,17 @@ def read_yearly_journals(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return df.select("sourceid", "year", "title", "female_pct", "areas", "sjr_best_quartile")
 
 
+def _widest_header(spark: SparkSession, root: str, glob: str) -> int:
+    """Most columns that the first line of any matching file names."""
+    lines = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), "value")
+    )
+    first = lines.groupBy("file").agg(F.min_by(F.size(F.split("value", ",")), "id").alias("n"))
+    return first.agg(F.max("n")).first()[0] or 1
+
+
 def read_csv_by_header(
     spark: SparkSession,
     root: str,
@@ -102,7 +116,6 @@ def read_csv_by_header(
     types: Mapping[str, str] | None = None,
     name_prefix: str = "",
     name_suffix: str = ".csv",
-    max_columns: int = 16,
     path_column: str = "src_file",
 ) -> DataFrame:
     """Read a folder tree of headed CSVs whose headers differ in order, binding columns by name.
@@ -114,8 +127,9 @@ def read_csv_by_header(
     """
     rename = dict(rename or {})
     types = dict(types or {})
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     glob = f"{name_prefix}*{name_suffix}"
+    max_columns = _widest_header(spark, root, glob)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     raw = (
         spark.read.option("header", False).option("quote", '"').option("escape", '"').option("multiLine", True)
         .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
