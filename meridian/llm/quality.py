@@ -55,9 +55,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("raw"), F.count("_good").alias("good"))
     )
     totals = counts.agg(F.sum("raw").alias("n"), F.sum("good").alias("g")).first()
-    n, g = totals["n"] or 0, totals["g"] or 0
-    ratio = F.log((F.col("good") + 1) / (g + BUCKETS)) - F.log((F.col("raw") + 1) / (n + BUCKETS))
-    return counts.select("bucket", (ratio if g else F.lit(0.0)).alias("weight"))
+    share = (totals["g"] or 0) / (totals["n"] or 1)
+    # Compared with the count expected if trusted text were like the rest; one added to both keeps rare grams neutral.
+    ratio = F.log((F.col("good") + 1) / (F.col("raw") * share + 1))
+    return counts.select("bucket", ratio.alias("weight"))
 
 
 def repeated_words(words: Column) -> Column:

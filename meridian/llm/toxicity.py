@@ -75,7 +75,9 @@ class SpanField:
 
     @classmethod
     def fit(cls, texts: list[str], toxic: np.ndarray, rounds: int = 50) -> SpanField:
-        """Train on labelled documents. With one label only, every score is that label's share."""
+        """Train on labelled documents. Without any, nothing counts as toxic."""
+        if not texts:
+            return cls({}, np.array([-4.0]), np.zeros((2, 2)), shift=-3.0)
         found = [_TOKEN.findall(t.lower()) for t in texts]
         counts: dict[str, list[int]] = {}
         for words, label in zip(found, toxic, strict=True):
