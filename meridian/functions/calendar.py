@@ -12,10 +12,14 @@ ACTION_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "dd.MM.yyyy HH:mm")
 
 
 def parse_timestamp(c: str | Column, formats: Sequence[str] = ACTION_DATE_FORMATS) -> Column:
-    """First format that parses the whole text; anything else is null. Wall-clock, no zone."""
+    """First format that parses the whole text; anything else is null.
+
+    Wall-clock time: an hour that the session's time zone skips in spring is kept as written.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    parsed = F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])
-    return parsed.cast("timestamp_ntz")
+    return F.coalesce(
+        *[F.when(F.try_to_timestamp(col, F.lit(f)).isNotNull(), F.to_timestamp_ntz(col, F.lit(f))) for f in formats]
+    )
 
 
 def week_start(day: Column) -> Column:

@@ -21,6 +21,8 @@ from meridian.operators.positions import running_totals
 from meridian.session import ensure_checkpoint_dir
 
 LOOKUP_KINDS = ("category", "threat", "report")
+# Categories of up to this many hosts are broadcast, if they are small in bytes too.
+CATEGORY_ROWS = 1_000_000
 
 
 def visit_rollup(visits: DataFrame) -> DataFrame:
@@ -84,34 +86,26 @@ def keyword_labels(
     """Category of the lowest-priority keyword contained in each distinct host, else ``fallback``.
 
     Columns: host, category, keyword and the ``keep`` columns of ``hosts`` (one value
-    per host, such as its visits). A keyword table of checked small size is broadcast
-    and matched by substring in a left join straight on ``hosts``, so the hosts are read
-    once and, when they come grouped by host, the per-host choice needs no new shuffle.
-    A larger table is matched through an equi-join on character n-grams, then verified.
+    per host, such as its visits). Hosts meet keywords through an equi-join on the
+    keyword's first characters, then the whole keyword is verified; a small keyword table
+    is broadcast. An empty keyword is contained in every host.
     """
     keep = list(keep)
     kw = rules.select("priority", "category", "keyword", F.lower("keyword").alias("_kw"))
-    small, hinted = small_side(kw, broadcast_rows)
-    base = hosts.select("host", *keep)
-    if hinted:
-        hit = F.col("host").isNotNull() & (F.instr(F.col("host"), F.col("_kw")) > 0)
-        labelled = base.join(small, hit, "left").groupBy("host", *keep).agg(
-            F.min(F.when(F.col("_kw").isNotNull(), F.struct("priority", "category", "keyword"))).alias("_b")
-        )
-    else:
-        k = int(kw.agg(F.min(F.length("_kw"))).first()[0] or 1)
-        k = max(1, min(k, 3))
-        keyed = kw.withColumn("_g", F.substring("_kw", 1, k))
-        grams = base.select("host").where(F.col("host").isNotNull()).select(
-            "host",
-            F.explode(F.array_distinct(F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("host") - k + 1, F.lit(1))),
-                lambda i: F.substring(F.col("host"), i, k),
-            ))).alias("_g"),
-        )
-        matches = grams.join(keyed, "_g").where(F.instr(F.col("host"), F.col("_kw")) > 0).drop("_g")
-        best = matches.groupBy("host").agg(F.min(F.struct("priority", "category", "keyword")).alias("_b"))
-        labelled = base.join(best, "host", "left")
+    start = min(int(kw.where("_kw != ''").agg(F.min(F.length("_kw"))).first()[0] or 1), 3)
+    anywhere = kw.where("_kw = ''").agg(F.min(F.struct("priority", "category", "keyword"))).scalar()
+    small, _ = small_side(kw.where("_kw != ''").withColumn("_g", F.substring("_kw", 1, start)), broadcast_rows)
+    grams = F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length("host") - start + 1, F.lit(1))),
+        lambda i: F.substring(F.col("host"), i, start),
+    ))
+    labelled = (
+        hosts.select("host", *keep, F.explode_outer(grams).alias("_g"))
+        .join(small, "_g", "left")
+        .groupBy("host", *keep)
+        .agg(F.min(F.when(F.instr("host", F.col("_kw")) > 0, F.struct("priority", "category", "keyword"))).alias("_b"))
+        .withColumn("_b", F.when(F.col("host").isNotNull(), F.least("_b", anywhere)))
+    )
     return labelled.select(
         "host",
         F.coalesce(F.col("_b.category"), F.lit(fallback)).alias("category"),
@@ -135,13 +129,13 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Smallest matching rule category for each distinct host (hosts without a match are absent).
 
     Matching is an equi-join: a host is looked up under itself (exact rules) and under
-    each of its dot-suffixes (domain rules), and a domain match is kept only when the
-    labels before the domain are well formed. No pattern is evaluated per (host, rule) pair.
+    each of its dot-suffixes of two labels or more (domain rules), and a domain match is
+    kept only when the labels before the domain are well formed. No pattern is evaluated per (host, rule) pair.
     """
     keyed_rules = rules.groupBy("rule_domain", "exact").agg(F.min("category").alias("category"))
     labels = F.split(F.col("host"), r"\.")
     n = F.size(labels)
-    suffixes = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n - i + 1), "."))
+    suffixes = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, n - i + 1), "."))
     cands = hosts.select(
         "host",
         F.explode(F.array_union(
@@ -156,17 +150,30 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.where(ok).groupBy("host").agg(F.min("category").alias("category"))
 
 
+def with_categories(rows: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:
+    """``rows`` with the rule category of their ``host``, ``fallback`` when none matches.
+
+    For reports: ``rows`` are already counted per host, so the log itself is never shuffled
+    to its categories. They are pinned, as their hosts are matched first.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    cats = host_categories(rows.select("host").where(F.col("host").isNotNull()).distinct(), rules).checkpoint()
+    cats, _ = small_side(cats, CATEGORY_ROWS)
+    return rows.join(cats, "host", "left").withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))
+
+
 def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other", pin: bool = True) -> DataFrame:
     """Every log row with its normalised host and rule category (``fallback`` when none matches).
 
-    Hosts are counted once (a partial aggregate, so a dominant host collapses map-side),
-    each distinct host is matched against the rules once, and the categories join back
-    to the log with the hot hosts salted over several tasks.
+    Hosts are counted once (a partial aggregate, so a dominant host collapses map-side) and
+    each distinct host is matched against the rules once. Categories of up to
+    ``CATEGORY_ROWS`` hosts are broadcast to the log, which then is not shuffled; more join
+    back with the hot hosts salted over several tasks.
 
-    The per-host counts feed the rule match, the hot-host check and the salted join.
-    With ``pin`` they are written once with a reliable checkpoint, so the log is scanned
-    twice in all (counts, then the join) instead of once per use. A caller whose log is
-    already persisted (a stream's micro-batch) can pass ``pin=False``.
+    With ``pin`` counts and categories are written once with a reliable checkpoint, so the
+    log is scanned twice in all. A caller whose log is already persisted (a stream's
+    micro-batch) can pass ``pin=False``.
     """
     with_host = log.withColumn("host", normalize_host("req_host"))
     counts = with_host.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
@@ -174,5 +181,8 @@ def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other",
         ensure_checkpoint_dir(log.sparkSession)
         counts = counts.checkpoint(eager=True)
     cats = host_categories(counts.select("host").where(F.col("host").isNotNull()), rules)
-    joined = salted_left_join(with_host, cats, "host", counts)
+    if pin:
+        cats = cats.checkpoint()
+    small, hinted = small_side(cats, CATEGORY_ROWS)
+    joined = with_host.join(small, "host", "left") if hinted else salted_left_join(with_host, cats, "host", counts)
     return joined.withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))

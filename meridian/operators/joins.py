@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 # every task instead of shuffled.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A hot key gets another task for each so many rows.
+ROWS_PER_SALT = 2_000_000
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -51,7 +53,7 @@ def salted_left_join(
     salts: int = 32,
     salt_from: list[str] | None = None,
 ) -> DataFrame:
-    """Left join ``big`` to ``small`` on ``key`` (null-safe), spreading hot keys over ``salts`` tasks.
+    """Left join ``big`` to ``small`` on ``key`` (null-safe), spreading hot keys over ``salts`` tasks or more.
 
     ``key_counts`` holds (key, n) for ``big``. Keys with at least ``hot_share`` of all rows
     are hot; there are at most 1 / ``hot_share`` of them, so that set is bounded. A hot
@@ -67,14 +69,14 @@ def salted_left_join(
     """
     total = key_counts.agg(F.sum("n")).scalar()
     hot = key_counts.where(F.col("n") >= total * F.lit(hot_share)).select(
-        F.col(key).alias("_hk"), F.lit(True).alias("_hot")
+        F.col(key).alias("_hk"), F.greatest(F.lit(salts), F.ceil(F.col("n") / ROWS_PER_SALT)).cast("int").alias("_hot")
     )
     hot_b = F.broadcast(hot)  # at most 1 / hot_share rows by construction
     cols = salt_from or [key]
-    spread = F.abs(F.xxhash64(F.spark_partition_id(), *cols)) % salts
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *cols), F.col("_hot")).cast("int")
     salted_big = (
         big.join(hot_b, big[key].eqNullSafe(hot_b["_hk"]), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(F.col("_hot").isNotNull(), spread).otherwise(F.lit(0)))
         .drop("_hk", "_hot")
     )
     small_keyed = small.withColumnRenamed(key, "_sk")
@@ -82,7 +84,7 @@ def salted_left_join(
         small_keyed.join(hot_b, small_keyed["_sk"].eqNullSafe(hot_b["_hk"]), "left")
         .withColumn(
             "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+            F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.col("_hot") - 1)).otherwise(F.array(F.lit(0)))),
         )
         .drop("_hk", "_hot")
     )

@@ -126,6 +126,7 @@ def exact_quantiles(
                 ((start <= lo) & (lo <= end)).alias("lo_hit"),
                 ((start <= hi) & (hi <= end)).alias("hi_hit"),
                 (h - lo).alias("frac"),
+                (hi - h).alias("above"),
             )
         )
     hits = joined.select(
@@ -138,12 +139,16 @@ def exact_quantiles(
         F.max(F.when(F.col("_t.lo_hit"), F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_t.hi_hit"), F.col("_v"))).alias("_hi"),
         F.first("_t.frac").alias("_frac"),
+        F.first("_t.above").alias("_above"),
         F.first("n").alias("n"),
     )
     out = per_p.select(
         *by,
         "p",
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"),
+        # The same arithmetic as ``percentile``, so both paths agree to the last bit.
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+        .otherwise(F.col("_above") * F.col("_lo") + F.col("_frac") * F.col("_hi"))
+        .alias("value"),
         "n",
     )
     return out.drop("_g") if single else out

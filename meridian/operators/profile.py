@@ -53,3 +53,8 @@ def pattern_counts(df: DataFrame, column: str, pattern: str) -> DataFrame:
 def distinct_count(df: DataFrame, column: str, where) -> DataFrame:
     """Distinct non-null values of ``column`` and row count among rows matching ``where``."""
     return df.where(where).agg(F.count_distinct(column).alias("customers"), F.count(F.lit(1)).alias("rows"))
+
+
+def without_text(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Rows whose ``column`` is null or does not contain ``text`` (plain text, case-sensitive)."""
+    return df.where(F.col(column).isNull() | ~F.contains(F.col(column), F.lit(text)))

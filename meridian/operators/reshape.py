@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.operators.joins import small_side
+from meridian.operators.joins import salted_left_join, small_side
 from meridian.operators.positions import rank_within
+from meridian.session import ensure_checkpoint_dir
 
 AGGREGATES = {
     "nunique": lambda c: F.count_distinct(c),
@@ -21,17 +22,15 @@ AGGREGATES = {
 
 def pivot_aggregate(
     df: DataFrame, index: str, columns: str, values: str, aggfunc: str = "sum", fill=None,
-    max_columns: int = 1000,
+    keys: Sequence | None = None,
 ) -> DataFrame:
-    """Cross-tab: one row per ``index``, one column per distinct ``columns`` value.
+    """Cross-tab: one row per ``index``, one column per ``columns`` value in ``keys``.
 
-    The column values are collected first (at most ``max_columns``, else an error) and
-    passed to ``pivot`` so the schema is explicit and bounded.
+    Without ``keys``, the columns are the distinct non-null values, as many as the session's
+    ``spark.sql.pivotMaxValues`` allows.
     """
-    keys = [r[0] for r in df.select(columns).where(F.col(columns).isNotNull()).distinct()
-            .orderBy(columns).limit(max_columns + 1).collect()]
-    if len(keys) > max_columns:
-        raise ValueError(f"more than {max_columns} distinct values in {columns}")
+    if keys is None:
+        df = df.where(F.col(columns).isNotNull())
     wide = df.groupBy(index).pivot(columns, keys).agg(AGGREGATES[aggfunc](F.col(values)))
     return wide.na.fill(fill) if fill is not None else wide
 
@@ -52,14 +51,18 @@ def rules_by_category(rules: DataFrame, category: str = "category", pattern: str
     return ranked.join(totals, category).select(category, pattern, "position", "hosts", "rules")
 
 
-def group_bounds(df: DataFrame, key: str, value: str, prefix: str = "") -> DataFrame:
+def group_bounds(df: DataFrame, key: str, value: str, first: str = "first", last: str = "last") -> DataFrame:
     """Each row with its group's minimum and maximum ``value``.
 
-    The bounds are a partial aggregate joined back on the key (null keys form no group),
-    so a hot key is never gathered into one window task.
+    The bounds are a partial aggregate joined back on the key, with the rows of hot keys
+    spread over several tasks. Null keys form no group and get null bounds.
     """
-    bounds = df.groupBy(key).agg(F.min(value).alias(f"{prefix}first"), F.max(value).alias(f"{prefix}last"))
-    return df.join(bounds, key, "left")
+    ensure_checkpoint_dir(df.sparkSession)
+    bounds = df.groupBy(key).agg(
+        F.min(value).alias(first), F.max(value).alias(last), F.count(F.lit(1)).alias("n")
+    ).checkpoint()
+    known = bounds.where(F.col(key).isNotNull()).drop("n")
+    return salted_left_join(df, known, key, bounds.select(key, "n"))
 
 
 def concat_non_null(cols: Sequence[str | Column], sep: str = ", ") -> Column:

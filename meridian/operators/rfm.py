@@ -1,7 +1,7 @@
 """Recency, frequency and money per customer: capping, quantile scores and histograms.
 
 Metrics are handled in long form ``(customer, metric, value)`` so one exact-quantile
-pass serves all three, and per-metric statistics (three rows) join back cheaply.
+pass serves all three, and per-metric statistics (one row per metric) are broadcast.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def cap_outliers(long: DataFrame) -> DataFrame:
     quart = quantile_columns(long, "value", {"q1": 0.25, "q3": 0.75}, by=["metric"])
     caps = quart.select("metric", (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("cap"))
     v = F.col("value")
-    return long.join(caps, "metric", "left").withColumn(
+    return long.join(F.broadcast(caps), "metric", "left").withColumn(
         "value", F.when(v > F.col("cap"), F.col("cap")).otherwise(v)
     ).drop("cap")
 
@@ -82,7 +82,7 @@ def quantile_scores(long: DataFrame, bands: int = 3, ascending: tuple[str, ...]
     descending = (bins - below).cast("int")
     flipped = (below + F.lit(1)).cast("int")
     score = F.when(F.col("metric").isin(list(ascending)), flipped).otherwise(descending) if ascending else descending
-    return long.join(picked, "metric", "left").withColumn(
+    return long.join(F.broadcast(picked), "metric", "left").withColumn(
         "score", F.when(v.isNotNull() & inside, score)
     ).drop("edges")
 
@@ -105,7 +105,7 @@ def quantile_scores_strict(long: DataFrame, bands: int = 3) -> DataFrame:
     v = F.col("value")
     below = F.size(F.filter(inner, lambda e: v > e))
     inside = (v >= F.element_at("edges", 1)) & (v <= F.element_at("edges", -1))
-    return long.join(checked, "metric", "left").withColumn(
+    return long.join(F.broadcast(checked), "metric", "left").withColumn(
         "score", F.when(v.isNotNull() & inside, (F.lit(bands) - below).cast("int"))
     ).drop("edges")
 
@@ -162,7 +162,7 @@ def histogram(long: DataFrame, bins: int = 30) -> DataFrame:
         F.floor((v - F.col("_lo")) * (F.lit(float(bins)) / (F.col("_hi") - F.col("_lo")))).cast("int"),
         F.lit(bins - 1),
     )
-    placed = long.where(v.isNotNull()).join(stats, "metric")
+    placed = long.where(v.isNotNull()).join(F.broadcast(stats), "metric")
     placed = placed.withColumn(
         "bin",
         F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(guess),

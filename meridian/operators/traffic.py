@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.functions.hosts import normalize_host
+from meridian.operators.hosts import with_categories
 from meridian.operators.joins import salted_left_join
+from meridian.operators.reshape import pivot_aggregate
 from meridian.session import ensure_checkpoint_dir
 
 
@@ -19,46 +21,61 @@ def time_window(log: DataFrame, start: dt.datetime, hours: int = 24, ts: str = "
     return log.where((F.col(ts) > lo) & (F.col(ts) <= hi))
 
 
-def category_counts(classified: DataFrame) -> DataFrame:
+def _per_host(log: DataFrame, *keys: str | Column, **measures: Column) -> DataFrame:
+    """Requests (``n``) and other measures per normalised host and ``keys``."""
+    return log.withColumn("host", normalize_host("req_host")).groupBy(*keys, "host").agg(
+        F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in measures.items()]
+    )
+
+
+def category_counts(log: DataFrame, rules: DataFrame) -> DataFrame:
     """Requests per category, ranked by requests desc then category.
 
     The ranking window sees one row per category (a bounded label vocabulary).
     """
-    counts = classified.groupBy("category").agg(F.count(F.lit(1)).alias("requests"))
+    counts = with_categories(_per_host(log), rules).groupBy("category").agg(F.sum("n").alias("requests"))
     order = Window.orderBy(F.desc("requests"), F.asc("category"))
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def daily_category_traffic(classified: DataFrame) -> DataFrame:
-    return classified.groupBy(F.to_date("ts_millis").alias("day"), "category").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("cn").alias("users")
-    )
+def daily_category_traffic(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Requests and distinct users per day and category."""
+    rows = with_categories(_per_host(log, F.to_date("ts_millis").alias("day"), "cn"), rules)
+    return rows.groupBy("day", "category").agg(F.sum("n").alias("requests"), F.count_distinct("cn").alias("users"))
 
 
-def category_coverage(classified: DataFrame) -> DataFrame:
+def category_coverage(log: DataFrame, rules: DataFrame) -> DataFrame:
     """Requests, share of all requests and distinct hosts per category.
 
-    The total is summed over the per-category rows (a bounded label vocabulary) in one
-    window, so the classified log is produced once, not again for a total.
+    The total is summed over the per-category rows (a bounded label vocabulary).
     """
-    per = classified.groupBy("category").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("host").alias("hosts")
+    per = with_categories(_per_host(log), rules).groupBy("category").agg(
+        F.sum("n").alias("requests"), F.count("host").alias("hosts")
     )
     total = F.sum("requests").over(Window.partitionBy())
     return per.select("category", "requests", (F.col("requests") / total).alias("share"), "hosts")
 
 
-def traffic_measures(classified: DataFrame) -> DataFrame:
+def traffic_measures(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Requests, errors, bytes and distinct hosts per proxy service and category."""
     failed = F.col("error").isNotNull() & (F.regexp_replace("error", r"^\s+|\s+$", "") != "")
-    return classified.groupBy("proxy_service", "category").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(failed).alias("errors"),
-        F.coalesce(F.sum("tx_bytes"), F.lit(0)).cast("long").alias("tx_bytes"),
-        F.coalesce(F.sum("rx_bytes"), F.lit(0)).cast("long").alias("rx_bytes"),
+    rows = _per_host(log, "proxy_service", errors=F.count_if(failed), tx=F.sum("tx_bytes"), rx=F.sum("rx_bytes"))
+    return with_categories(rows, rules).groupBy("proxy_service", "category").agg(
+        F.sum("n").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.coalesce(F.sum("tx"), F.lit(0)).cast("long").alias("tx_bytes"),
+        F.coalesce(F.sum("rx"), F.lit(0)).cast("long").alias("rx_bytes"),
         F.count_distinct("host").alias("hosts"),
     )
 
 
+def hourly_users(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct users per category (rows) and hour of the day (columns h00 to h23), over all dates."""
+    hour = F.date_format("ts_millis", "'h'HH").alias("hour")
+    users = with_categories(_per_host(log, hour, "cn"), rules).select("category", "hour", "cn").distinct()
+    return pivot_aggregate(users, "category", "hour", "cn", "count", fill=0, keys=[f"h{h:02d}" for h in range(24)])
+
+
 def group_total(log: DataFrame, key: str = "cn", value: str = "rx_bytes") -> DataFrame:
     """Each row with its group's total ``value`` and row count; null keys form one group.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from meridian.catalog import table
 from meridian.functions.hosts import normalize_host
 from meridian.operators import hosts, labels, traffic
-from meridian.operators.reshape import rules_by_category
-from meridian.session import work_dir
+from meridian.operators.reshape import concat_non_null, rules_by_category
+from meridian.session import output_dir
 from meridian.sources.tables import TableSet
 
 DEFAULT_WINDOW_START = dt.datetime(2024, 8, 18, 0, 0, 0)
@@ -26,7 +26,7 @@ def visits(spark: SparkSession, base: str) -> DataFrame:
 
 def host_visit_rollup(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Roll-up job: publish the host visit table and return it."""
-    run = TableSet(spark, out or work_dir(spark, "host_visits"))
+    run = TableSet(spark, out or output_dir(spark, "host_visits"))
     stored = run.write("host_visits", visits(spark, base))
     run.commit()
     return stored
@@ -87,7 +87,7 @@ def merged(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_label_sources(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge job: publish the merged label rows and the quarantined conflicting rows; return the merged rows."""
-    run = TableSet(spark, out or work_dir(spark, "label_merge"))
+    run = TableSet(spark, out or output_dir(spark, "label_merge"))
     rows, quarantine = merged_labels(spark, base)
     run.write("label_quarantine", quarantine)
     stored = run.write("merged_labels", rows)
@@ -107,7 +107,7 @@ def host_rules(spark: SparkSession, base: str) -> DataFrame:
 
 def learn_host_rules(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Whole rule job: merge label sources once, vote, publish rules, merged labels and quarantine."""
-    out = out or work_dir(spark, "host_rules")
+    out = out or output_dir(spark, "host_rules")
     run = TableSet(spark, out)
     merged, quarantine = merged_labels(spark, base)
     merged = run.write("merged_labels", merged)
@@ -152,8 +152,8 @@ def classify_traffic(
 ) -> DataFrame:
     """Whole classification job: requests per category in (start, start + 24 h], published."""
     window = traffic.time_window(table(spark, base, "proxy_log"), start)
-    counts = traffic.category_counts(hosts.classify_requests(window, host_rules(spark, base)))
-    out = out or work_dir(spark, "category_traffic")
+    counts = traffic.category_counts(window, host_rules(spark, base))
+    out = out or output_dir(spark, "category_traffic")
     run = TableSet(spark, out)
     stored = run.write("window_counts", counts.withColumn("window_start", F.lit(start).cast("timestamp_ntz")))
     run.commit()
@@ -162,17 +162,17 @@ def classify_traffic(
 
 def category_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
     """Requests and distinct users per day and category over the whole proxy log."""
-    return traffic.daily_category_traffic(classified(spark, base))
+    return traffic.daily_category_traffic(table(spark, base, "proxy_log"), host_rules(spark, base))
 
 
 def category_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Each category's requests, share of all requests and distinct hosts, showing what stays 'other'."""
-    return traffic.category_coverage(classified(spark, base))
+    return traffic.category_coverage(table(spark, base, "proxy_log"), host_rules(spark, base))
 
 
 def traffic_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per proxy service and category: requests, errors, bytes sent and received, distinct hosts."""
-    return traffic.traffic_measures(classified(spark, base))
+    return traffic.traffic_measures(table(spark, base, "proxy_log"), host_rules(spark, base))
 
 
 def group_total(spark: SparkSession, base: str) -> DataFrame:
@@ -225,3 +225,9 @@ def keyword_others_share(spark: SparkSession, base: str) -> DataFrame:
 def host_rules_by_category(spark: SparkSession, base: str) -> DataFrame:
     """The learned rule domains of each category, one row each numbered in sorted order, for review."""
     return rules_by_category(host_rules(spark, base))
+
+
+def joined_labels(spark: SparkSession, base: str) -> DataFrame:
+    """All labels known for a host as one text, for review."""
+    labels_of = concat_non_null(["cats_base", "cats_gpt", "alpha_1", "alpha_2"])
+    return merged(spark, base).select("host", labels_of.alias("labels"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meridian.catalog import table
 from meridian.operators import journals
-from meridian.session import work_dir
+from meridian.session import output_dir
 from meridian.sources.tables import TableSet
 
 
@@ -23,8 +23,8 @@ def area_median(spark: SparkSession, base: str) -> DataFrame:
 
 def top_areas_by_median(spark: SparkSession, base: str, year: int = 2024, n: int = 10) -> DataFrame:
     """The ``n`` subject areas with the highest median share in ``year``, ranked."""
-    medians = area_median(spark, base).where(F.col("year") == year)
-    return journals.top_areas(medians, n)
+    prepared = journals_prepare(spark, base).where(F.col("year") == year)
+    return journals.top_areas(journals.area_medians(prepared), n)
 
 
 def box_stats_top_areas(spark: SparkSession, base: str, year: int = 2024, n: int = 10) -> DataFrame:
@@ -56,7 +56,7 @@ def journal_dashboard(spark: SparkSession, base: str, out: str | None = None, n:
     Returns per (year, area) the box statistics of each year's top ``n`` areas, and stores
     the per-quartile statistics of each of those areas for drill-down.
     """
-    out = out or work_dir(spark, "journal_dashboard")
+    out = out or output_dir(spark, "journal_dashboard")
     run = TableSet(spark, out)
     prepared = run.write("prepared_journals", journals.prepare_journals(table(spark, base, "journals")))
     medians = run.write("area_medians", journals.area_medians(prepared))

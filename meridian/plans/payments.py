@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meridian.catalog import table
 from meridian.operators import cohorts, engagement, payments, profile, rfm
 from meridian.operators.positions import exact_quantiles
-from meridian.session import work_dir
+from meridian.operators.reshape import group_bounds
+from meridian.session import output_dir
 from meridian.sources.tables import TableSet
 
 COHORT_METRICS = ("payments", "customers", "revenue", "mean_payment", "retention", "churn", "running_revenue")
@@ -32,7 +33,7 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
 def payments_clean(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Cleaning job: publish the clean payments and the rejected rows with their rule; return the clean table."""
     raw = raw_payments(spark, base)
-    run = TableSet(spark, out or work_dir(spark, "payments_clean"))
+    run = TableSet(spark, out or output_dir(spark, "payments_clean"))
     run.write("rejected_payments", payments.rejected_payments(raw))
     kept = run.write("clean_payments", payments.clean_payments(raw))
     run.commit()
@@ -55,7 +56,7 @@ def activity_cohort_report(spark: SparkSession, base: str, out: str | None = Non
     Publishes the long report and one age-by-cohort matrix per metric (empty cells 0,
     mean payment in whole units) and returns the stored report.
     """
-    run = TableSet(spark, out or work_dir(spark, "activity_cohorts"))
+    run = TableSet(spark, out or output_dir(spark, "activity_cohorts"))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(clean(spark, base)))
     _write_cohort_matrices(run, report)
     run.commit()
@@ -167,7 +168,7 @@ def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) ->
     is parsed once and the report plans start from a short lineage. Rejected rows are
     stored with their reason. The run becomes visible only when every table is written.
     """
-    out = out or work_dir(spark, "payment_dashboard")
+    out = out or output_dir(spark, "payment_dashboard")
     raw = raw_payments(spark, base)
     run = TableSet(spark, out)
     classified = payments.classify_payments(raw)
@@ -197,7 +198,7 @@ def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
 def lifetime_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Lifetime job: publish the long report and cohort-by-lifetime tables of retention,
     churn, LTV and mean payment (lifetimes in numeric order); return the long report."""
-    out = out or work_dir(spark, "lifetime_cohorts")
+    out = out or output_dir(spark, "lifetime_cohorts")
     run = TableSet(spark, out)
     report = run.write("lifetime_report", lifetime_report(spark, base))
     matrices = cohorts.metric_matrices(report, ["retention", "churn", "ltv", "mean_payment"], "cohort", "lifetime")
@@ -212,3 +213,29 @@ def lifetime_cohort_report(spark: SparkSession, base: str, out: str | None = Non
     Publishes the report and its cohort-by-lifetime tables (see :func:`lifetime_tables`).
     """
     return lifetime_tables(spark, base, out)
+
+
+def cohort_matrix_values(spark: SparkSession, base: str) -> DataFrame:
+    """The activity cohort matrices in long form: a value per cohort, age and metric, 0 where a cohort has none."""
+    return cohorts.matrix_values(cohorts.activity_cohorts(clean(spark, base)), COHORT_METRICS)
+
+
+def customer_bounds(spark: SparkSession, base: str) -> DataFrame:
+    """Every completed payment with its customer's first and last payment time."""
+    kept = payments.classify_payments(raw_payments(spark, base)).where(F.col("reason") == "kept")
+    rows = kept.select("id", F.nullif("customer", F.lit("nan")).alias("customer"), F.col("_ts").alias("action_date"))
+    return group_bounds(rows, "customer", "action_date", "session_start", "max_action_date").select(
+        "id", "customer", "action_date", "session_start", "max_action_date"
+    )
+
+
+def payments_without_text(spark: SparkSession, base: str, text: str = "nan") -> DataFrame:
+    """Raw payments whose customer does not contain ``text``; payments without a customer stay."""
+    return profile.without_text(raw_payments(spark, base), "customer", text)
+
+
+def strict_money_scores(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Customers in ``n`` equal quantile bands of money spent; fails when the bands cannot be told apart."""
+    metrics = rfm.customer_metrics(clean(spark, base)).where(F.col("metric") == "monetary")
+    capped = rfm.cap_outliers(metrics.withColumn("value", F.round("value", 2)))
+    return rfm.quantile_scores_strict(capped, n).select("customer", F.col("value").alias("monetary"), "score")

@@ -39,24 +39,30 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder to use: the configured one, else one under the warehouse folder.
+    """The session's checkpoint folder: under the shared folder that ``spark.checkpoint.dir`` names.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. When it
-    is unset, the session's configured ``spark.sql.warehouse.dir`` hosts the folder, so a
-    job never falls back to a machine-local temporary directory.
+    A local session without that setting gets a private scratch folder. A cluster session
+    without it stops here, since executors could not read each other's files.
     """
-    found = checkpoint_dir(spark)
-    if not found:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        found = warehouse.rstrip("/") + "/meridian-checkpoints"
-        spark.sparkContext.setCheckpointDir(found)
-        return spark.sparkContext.getCheckpointDir() or found
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(found)
-    return spark.sparkContext.getCheckpointDir() or found
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        found = checkpoint_dir(spark)
+        if not found and not (context.master == "local" or context.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(found or tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp"))
+    return context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the checkpoint folder for tables a job writes between steps."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, *parts])
+    """A folder under the session's checkpoint folder for tables that a job writes between steps."""
+    return "/".join([ensure_checkpoint_dir(spark).rstrip("/"), *parts])
+
+
+def output_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for results that later sessions find again: beside the sessions' checkpoint folders.
+
+    Spark adds a folder of the session's own to the checkpoint folder it is given; results
+    lie outside it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return "/".join([root.rstrip("/"), "meridian", *parts])

@@ -9,6 +9,8 @@ known to be free of them.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +43,14 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Headed UTF-8 CSV folder without a row index, replacing an earlier one.
+    """New headed UTF-8 CSV folder without a row index; fails when ``path`` exists.
 
     Values holding the separator, quotes or line breaks are quoted with doubled quotes;
     null is an empty field and the empty string is a quoted empty field, so both read back.
     Blanks around a value are kept.
     """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
@@ -117,45 +118,48 @@ def read_csv_by_header(
     name_prefix: str = "",
     name_suffix: str = ".csv",
     path_column: str = "src_file",
+    fill_absent: bool = False,
 ) -> DataFrame:
     """Read a folder tree of headed CSVs whose headers differ in order, binding columns by name.
 
     One scan reads every matching file positionally. The first line of each file (its
     header, found at block offset 0) is collected per file into a small name->position
     table, joined back by file, and used to pick each required column. Files lacking a
-    required column are skipped. ``path_column`` holds the file path relative to ``root``.
+    required column are skipped, or read with nulls there if ``fill_absent`` is set.
+    ``path_column`` holds the file path relative to ``root``.
     """
     rename = dict(rename or {})
     types = dict(types or {})
     glob = f"{name_prefix}*{name_suffix}"
     max_columns = _widest_header(spark, root, glob)
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
-        spark.read.option("header", False).option("quote", '"').option("escape", '"').option("multiLine", True)
-        .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-        .schema(schema).csv(root)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_start", F.col("_metadata.file_block_start"))
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
+
+    def scan(header: bool) -> DataFrame:
+        """All lines of all files, or with ``header`` those after each file's first."""
+        return (
+            spark.read.option("header", header).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+            .schema(schema).csv(root)
+            .withColumn("_file", F.col("_metadata.file_path"))
+        )
+
     cells = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
     # An unnamed header cell (such as an exported row index) reads as null; name it ''.
     names = F.transform(cells, lambda x: F.coalesce(x, F.lit("")))
     headers = (
-        raw.where(F.col("_start") == 0)
+        scan(header=False)
+        .withColumn("_id", F.monotonically_increasing_id())
         .groupBy("_file")
-        .agg(F.min_by(F.struct(names.alias("names"), F.col("_id").alias("hid")), F.col("_id")).alias("_h"))
-        .select("_file", F.col("_h.names").alias("_names"), F.col("_h.hid").alias("_hid"))
+        .agg(F.min_by(names, F.col("_id")).alias("_names"))
     )
     positions = {c: F.array_position(F.col("_names"), F.lit(c)) for c in required}
-    have_all = F.lit(True)
-    for p in positions.values():
-        have_all = have_all & (p > 0)
-    rows = raw.join(headers, "_file").where(have_all & (F.col("_id") != F.col("_hid")))
+    rows = scan(header=True).join(headers, "_file")
+    if not fill_absent:
+        rows = rows.where(reduce(and_, [p > 0 for p in positions.values()]))
     root_uri = root.rstrip("/")
     rel = F.regexp_replace(F.col("_file"), r"^.*?" + _escape_regex(root_uri.split("://")[-1]) + "/", "")
     out = [
-        F.element_at(cells, positions[c].cast("int")).cast(types.get(c, "string")).alias(rename.get(c, c))
+        F.get(cells, F.nullif(positions[c], F.lit(0)).cast("int") - 1).cast(types.get(c, "string")).alias(rename.get(c, c))
         for c in required
     ]
     return rows.select(*out, rel.alias(path_column))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.sources.csv import read_csv, write_csv
+
 
 def new_run_id() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -45,6 +47,12 @@ class TableSet:
         self.names.append(name)
         return self.spark.read.parquet(self.path(name))
 
+    def write_csv(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of this run as a CSV folder and read it back with the same schema."""
+        write_csv(df, self.path(name))
+        self.names.append(name)
+        return read_csv(self.spark, self.path(name), df.schema)
+
     def commit(self) -> str:
         marker = self.spark.createDataFrame(
             [(self.run_id, name) for name in self.names], "run_id string, table string"

@@ -5,6 +5,8 @@ import os
 import tempfile
 import zipfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from meridian.sources import archives
@@ -23,7 +25,8 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     df = spark.createDataFrame(rows, schema)
     out = os.path.join(scratch(), "rules")
     write_csv(df, out)
-    write_csv(df, out)  # a rerun replaces the folder
+    with pytest.raises(AnalysisException):  # an existing folder is never deleted
+        write_csv(df, out)
     back = read_csv(spark, out, schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
