@@ -12,7 +12,9 @@ held-out findings, and the threshold is the highest that still recalls the wante
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -50,7 +52,14 @@ def candidates(text: str, known: list[tuple[int, int, str, int]]) -> list[tuple[
     if not _DIGIT.search(text):
         return []
     tokens = [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])]
-    return [(a, b) for a, b in tokens if not any(a < e and s < b for s, e, *_ in known)]
+    starts = [start for start, *_ in known]
+    reached = list(accumulate((end for _, end, *_ in known), max))  # furthest end of the matches so far
+
+    def free(a: int, b: int) -> bool:
+        before = bisect_left(starts, b)
+        return not before or reached[before - 1] <= a
+
+    return [(a, b) for a, b in tokens if free(a, b)]
 
 
 def encode(text: str, start: int, end: int) -> np.ndarray:
