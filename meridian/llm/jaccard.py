@@ -135,7 +135,7 @@ def _part_rows(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by (part, set): each set that shares a part, with the part's smallest set."""
     last_part = last_hub = None
     for batch in batches:
@@ -198,13 +198,13 @@ def _linked(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarra
     return 100 * shared >= percent * (sizes - shared)
 
 
-def _multiply(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _multiply(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links inside each (block, tile, tile) run of sorted rows, as a spanning star or chain of documents."""
 
     def links(rows: list[tuple]) -> Iterator[tuple]:
         left = [r for r in rows if r[3]]
         right = [r for r in rows if not r[3]] or left
-        found = _linked([r[5] for r in left], [r[5] for r in right], like.percent)
+        found = _linked([r[5] for r in left], [r[5] for r in right], percent)
         for i, j in _spanning(found, left is right):
             yield left[i][4], right[j][4]
 
@@ -242,6 +242,37 @@ def _spanning(found: np.ndarray, same: bool) -> Iterator[tuple[int, int]]:
                 group[group == g] = group[i]
 
 
+def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect all members of a block which are at least ``percent`` % alike.
+
+    ``members`` has (block, node, size), ``sets`` one row (node, grams) per node with its
+    distinct n-gram hashes, ascending, as bytes. Every pair of a block is compared, in tiles
+    of ``TILE_GRAMS``; of the links found, only a spanning set is returned.
+    """
+    tiles = members.groupBy("block").agg(F.ceil(F.sum("size") / TILE_GRAMS).cast("int").alias("tiles"))
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    placed = (
+        members.join(tiles, "block")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select(
+            "block",
+            F.least("own", "other").alias("left"),
+            F.greatest("own", "other").alias("right"),
+            (F.col("own") <= F.col("other")).alias("is_left"),
+            "node",
+        )
+    )
+    kind = members.schema["node"].dataType.simpleString()
+    return (
+        placed.join(sets, "node")
+        .select("block", "left", "right", "is_left", "node", "grams")
+        .repartition("block", "left", "right")
+        .sortWithinPartitions("block", "left", "right", "node")
+        .mapInArrow(_multiply(percent), f"a {kind}, b {kind}")
+    )
+
+
 def near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document: the smallest id reachable over links.
 
@@ -257,39 +288,17 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
         full.groupBy("set_hash", "set_check").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
     )
     parts = docs.select("text").mapInArrow(_part_rows(like), "part long, set_hash long")
-    meetings = (
+    met = pin(
         parts.repartition("part")
         .sortWithinPartitions("part", "set_hash")
-        .mapInArrow(_meetings, "block long, set_hash long")
+        .mapInArrow(meetings, "block long, set_hash long")
         .distinct()
     )
-    meetings = pin(meetings)
-    members = meetings.unionByName(meetings.select("block", F.col("block").alias("set_hash")).distinct())
-    members = pin(members.join(classes, "set_hash").select("block", "first_id", "n_shingles"))
-    tiles = members.groupBy("block").agg(F.ceil(F.sum("n_shingles") / TILE_GRAMS).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("first_id"), F.col("tiles")).cast("int")
-    placed = (
-        members.join(tiles, "block")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(
-            "block",
-            F.least("own", "other").alias("left"),
-            F.greatest("own", "other").alias("right"),
-            (F.col("own") <= F.col("other")).alias("is_left"),
-            "first_id",
-        )
-    )
-    wanted, _ = small_side(members.select(F.col("first_id").alias("doc_id")).distinct())
+    members = met.unionByName(met.select("block", F.col("block").alias("set_hash")).distinct())
+    members = pin(members.join(classes, "set_hash").select("block", F.col("first_id").alias("node"), F.col("n_shingles").alias("size")))
+    wanted, _ = small_side(members.select(F.col("node").alias("doc_id")).distinct())
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_set_rows(like), _id_and("grams binary", docs))
-    key = docs.schema["doc_id"].dataType.simpleString()
-    links = (
-        placed.join(sets.withColumnRenamed("doc_id", "first_id"), "first_id")
-        .select("block", "left", "right", "is_left", "first_id", "grams")
-        .repartition("block", "left", "right")
-        .sortWithinPartitions("block", "left", "right", "first_id")
-        .mapInArrow(_multiply(like), f"a {key}, b {key}")
-    )
+    links = block_links(members, sets.withColumnRenamed("doc_id", "node"), like.percent)
     groups = connected_components(links).withColumnRenamed("node", "first_id")
     merged = classes.drop("n_shingles").join(groups, "first_id", "left")
     named = full.join(merged, ["set_hash", "set_check"]).select(

@@ -7,8 +7,8 @@ found too.
 
 Equal pieces meet through a hash of their words. Edited paragraphs meet through MinHash
 bands: with eight bands of two values, paragraphs that are 80 % alike share a band with a
-probability of 0.9997. Their Jaccard similarity is then computed exactly, and links are
-followed to whole clusters. The first document of a cluster keeps the passage.
+probability of 0.9997. The Jaccard similarity of all paragraphs that meet is then computed
+exactly, and links are followed to whole clusters. The first document of a cluster keeps the passage.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.common import let, pin
+from meridian.llm.common import pin
 from meridian.llm.components import connected_components
-from meridian.llm.jaccard import _meetings as meetings
+from meridian.llm.jaccard import block_links, meetings
 from meridian.llm.wordhash import gram_hashes, mix, text_slices, words_of
 from meridian.operators.joins import small_side
 
@@ -32,7 +32,7 @@ WINDOW_WORDS = 30
 # Among any so many neighbouring words one starts a window: 21 + 30 words make the 51 above.
 WINDOW_GAP = 21
 BANDS, ROWS = 8, 2
-MIN_SIMILARITY = 0.8
+MIN_PERCENT = 80
 _SEEDS = np.random.default_rng(3).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 
 
@@ -124,9 +124,9 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             content, grams, low, high = _paragraph_grams(data, offsets)
-            sets = [np.unique(grams[a:b]).view(np.int64) for a, b in zip(low, high, strict=True)]
+            sets = [np.unique(grams[a:b]).tobytes() for a, b in zip(low, high, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(content.view(np.int64)), pa.array(sets, pa.list_(pa.int64()))], names=["content", "shingles"]
+                [pa.array(content.view(np.int64)), pa.array(sets, pa.binary())], names=["node", "grams"]
             )
 
 
@@ -137,20 +137,15 @@ def edited_paragraphs(docs: DataFrame) -> DataFrame:
         bands.repartition("band")
         .sortWithinPartitions("band", "content")
         .mapInArrow(meetings, "block long, set_hash long")
-        .select(F.col("block").alias("a"), F.col("set_hash").alias("b"))
+        .select("block", F.col("set_hash").alias("node"))
         .distinct()
     )
-    wanted = pin(met.select(F.explode(F.array("a", "b")).alias("content")).distinct())
-    wanted, _ = small_side(wanted, max_rows=2_000_000)
-    sets = docs.select("text").mapInArrow(_shingled, "content long, shingles array<long>")
-    sets = pin(sets.join(wanted, "content", "left_semi").dropDuplicates(["content"]))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (
-        met.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(let(shared, lambda s: s >= MIN_SIMILARITY * (F.size("x") + F.size("y") - s)))
-    )
-    return connected_components(links.select("a", "b"))
+    members = met.unionByName(met.select("block", F.col("block").alias("node")).distinct())
+    wanted, _ = small_side(pin(members.select("node").distinct()), max_rows=2_000_000)
+    sets = docs.select("text").mapInArrow(_shingled, "node long, grams binary")
+    sets = pin(sets.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+    sized = members.join(sets.select("node", (F.octet_length("grams") / 8).cast("long").alias("size")), "node")
+    return connected_components(block_links(pin(sized), sets, MIN_PERCENT))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
