@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meridian.catalog import table
+from meridian.functions.calendar import parse_timestamp
 from meridian.operators import cohorts, engagement, payments, profile, rfm
 from meridian.operators.positions import exact_quantiles
 from meridian.operators.reshape import group_bounds
 from meridian.session import output_dir
-from meridian.sources.tables import TableSet
+from meridian.sources.archives import read_workbooks
+from meridian.sources.tables import TableSet, read_published
 
 COHORT_METRICS = ("payments", "customers", "revenue", "mean_payment", "retention", "churn", "running_revenue")
 
@@ -19,6 +23,12 @@ RAW_COLUMNS = [
     "operation_sum", "final_sum", "comission_sum", "comission_perc",
 ]
 
+# The columns of a payment workbook.
+WORKBOOK_SCHEMA = T.StructType([
+    T.StructField(name, T.LongType() if name == "id" else T.DoubleType() if name.endswith(("_sum", "_perc")) else T.StringType())
+    for name in RAW_COLUMNS
+])
+
 
 def raw_payments(spark: SparkSession, base: str) -> DataFrame:
     """The payment export as stored."""
@@ -40,6 +50,24 @@ def payments_clean(spark: SparkSession, base: str, out: str | None = None) -> Da
     return kept
 
 
+def merge_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Ingest job: merge the payment workbooks in ``folder`` into the table under ``out``, one row per payment.
+
+    Dates may be date cells or text. A payment that the table or another workbook already
+    holds is not added again, so workbooks may overlap and be loaded repeatedly.
+    """
+    found = read_workbooks(spark, folder, WORKBOOK_SCHEMA).withColumn("action_date", parse_timestamp("action_date"))
+    try:
+        found = found.unionByName(read_published(spark, out, "payments"))
+    except AnalysisException as missing:  # the first load finds no table
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    run = TableSet(spark, out)
+    merged = run.write("payments", found.groupBy("id").agg(F.min(F.struct(*RAW_COLUMNS[1:])).alias("_row")).select("id", "_row.*"))
+    run.commit()
+    return merged
+
+
 def payment_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Headline figures: customers, paying customers, revenue, commission, operation sum, mean and median."""
     return payments.payment_kpis(clean(spark, base))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
+from meridian.plans import payments
 from meridian.sources import archives
 from meridian.sources.csv import read_csv, read_csv_by_header, read_yearly_journals, write_csv
 
@@ -100,6 +101,26 @@ def _tiny_xlsx(rows):
     return buf.getvalue()
 
 
+def test_workbook_dates_merge_once_per_payment(spark):
+    root, out = scratch(), os.path.join(scratch(), "merged")
+    head = ["id", "customer", "action_date"]
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts><numFmt numFmtId="170" '
+              'formatCode="dd.mm.yyyy"/></numFmts><cellXfs><xf numFmtId="170"/></cellXfs></styleSheet>')
+    books = {"a": [[1, "Анна", 45292.5], [2, "B", "05.01.2024 10:30"]], "b": [[2, "B", "05.01.2024 10:30"], [3, "C", "unknown"]]}
+    for name, rows in books.items():
+        buf = io.BytesIO(_tiny_xlsx([head, *rows]))
+        with zipfile.ZipFile(buf) as plain:
+            parts = {n: plain.read(n) for n in plain.namelist()}
+        parts["xl/worksheets/sheet1.xml"] = parts["xl/worksheets/sheet1.xml"].replace(b'<c r="C2">', b'<c r="C2" s="0">')
+        with zipfile.ZipFile(os.path.join(root, f"{name}.xlsx"), "w") as zf:
+            for part, data in {**parts, "xl/styles.xml": styles}.items():
+                zf.writestr(part, data)
+    expected = [(1, "Анна", "2024-01-01 12:00:00"), (2, "B", "2024-01-05 10:30:00"), (3, "C", "None")]
+    for _ in range(2):  # a second load adds nothing
+        merged = payments.merge_workbooks(spark, root, out)
+        assert sorted((r.id, r.customer, str(r.action_date)) for r in merged.collect()) == expected
+
+
 def test_workbook_first_sheet(spark):
     root = scratch()
     with open(os.path.join(root, "a.xlsx"), "wb") as fh:
