@@ -250,9 +250,12 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     of ``TILE_GRAMS``; of the links found, only a spanning set is returned.
     """
     tiles = members.groupBy("block").agg(F.ceil(F.sum("size") / TILE_GRAMS).cast("int").alias("tiles"))
+    # Few blocks need more than one tile, so the members stay where they are.
+    several, _ = small_side(pin(tiles.where(F.col("tiles") > 1)))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     placed = (
-        members.join(tiles, "block")
+        members.join(several, "block", "left")
+        .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
