@@ -203,7 +203,9 @@ def _multiply(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
     def links(rows: list[tuple]) -> Iterator[tuple]:
         left = [r for r in rows if r[3]]
-        right = [r for r in rows if not r[3]] or left
+        right = left if rows[0][1] == rows[0][2] else [r for r in rows if not r[3]]
+        if not left or not right:  # no member of the block fell into one of the two tiles
+            return
         found = _linked([r[5] for r in left], [r[5] for r in right], percent)
         for i, j in _spanning(found, left is right):
             yield left[i][4], right[j][4]
