@@ -8,7 +8,7 @@ their set sizes set are discarded. Only blocks that can hold a linked pair are m
 2. The hash range is cut into more parts than two linked sets can differ in. Linked sets
    therefore agree on a whole part; documents that share none of their parts never meet.
 3. Documents meeting at a part gather in a block around its smallest member. A block with
-   more n-grams than a task should hold is cut into tiles, and every pair of tiles is
+   more n-grams or documents than a task should hold is cut into tiles, and every pair of tiles is
    multiplied in a task of its own.
 
 No link is missed: step 2 is exact for the given similarity, not a sample.
@@ -32,6 +32,8 @@ from meridian.operators.joins import small_side
 
 # n-grams in one tile of a block: two tiles and their product fit a task of a few hundred MB.
 TILE_GRAMS = 1_000_000
+# Documents in one tile: the counts of all pairs of two tiles take 32 MB.
+TILE_DOCUMENTS = 2_000
 # Products counted at once.
 PRODUCTS = 4_000_000
 
@@ -244,18 +246,17 @@ def _spanning(found: np.ndarray, same: bool) -> Iterator[tuple[int, int]]:
                 group[group == g] = group[i]
 
 
-def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): links that connect all members of a block which are at least ``percent`` % alike.
+def in_tiles(members: DataFrame) -> DataFrame:
+    """(block, left, right, is_left, node): the members (block, node, size) at every pair of tiles they take part in.
 
-    ``members`` has (block, node, size), ``sets`` one row (node, grams) per node with its
-    distinct n-gram hashes, ascending, as bytes. Every pair of a block is compared, in tiles
-    of ``TILE_GRAMS``; of the links found, only a spanning set is returned.
+    A tile holds about ``TILE_GRAMS`` n-grams and ``TILE_DOCUMENTS`` members at most.
     """
-    tiles = members.groupBy("block").agg(F.ceil(F.sum("size") / TILE_GRAMS).cast("int").alias("tiles"))
+    needed = F.greatest(F.ceil(F.sum("size") / TILE_GRAMS), F.ceil(F.count("node") / TILE_DOCUMENTS))
+    tiles = members.groupBy("block").agg(needed.cast("int").alias("tiles"))
     # Few blocks need more than one tile, so the members stay where they are.
     several, _ = small_side(pin(tiles.where(F.col("tiles") > 1)))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    placed = (
+    return (
         members.join(several, "block", "left")
         .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
         .withColumn("own", own)
@@ -268,9 +269,19 @@ def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             "node",
         )
     )
+
+
+def block_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect all members of a block which are at least ``percent`` % alike.
+
+    ``members`` has (block, node, size), ``sets`` one row (node, grams) per node with its
+    distinct n-gram hashes, ascending, as bytes. Every pair of a block is compared, tile by
+    tile; of the links found, only a spanning set is returned.
+    """
     kind = members.schema["node"].dataType.simpleString()
     return (
-        placed.join(sets, "node")
+        in_tiles(members)
+        .join(sets, "node")
         .select("block", "left", "right", "is_left", "node", "grams")
         .repartition("block", "left", "right")
         .sortWithinPartitions("block", "left", "right", "node")
