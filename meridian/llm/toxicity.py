@@ -3,8 +3,9 @@
 Labels say which documents are toxic, not which words. Words that occur far more often in
 toxic documents than in clean ones mark the toxic tokens of labelled documents; the field
 learns a weight per word and for each transition from these. Forward-backward passes give
-every token its marginal probability. Tokens above one half form the offending spans, and
-the expected number of toxic tokens gives the document's score.
+every token its marginal probability. Tokens above one half form the offending spans. The
+score follows from the expected number of toxic tokens in the worst passage of the text: over
+a whole text, the small probabilities of clean words would add up with its length.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 # Labelled documents that teach the field, per label, lowest hashed id first.
 TRAINING_DOCUMENTS = 1_000
 CHUNK = 64
+# Characters of the passages that the field learns from and that a text is judged by.
+PASSAGE = 4_000
 _TOKEN = re.compile(r"[^\W\d_]+")
 
 
@@ -31,6 +34,16 @@ def _chunks(tokens: np.ndarray) -> np.ndarray:
     return out.reshape(rows, CHUNK)
 
 
+def _worst_passage(text: str, p: np.ndarray) -> float:
+    """The highest sum of the tokens' values ``p`` over any ``PASSAGE`` characters of the text."""
+    if len(text) <= PASSAGE:
+        return float(p.sum())
+    places = np.array([m.span() for m in _TOKEN.finditer(text.lower())], np.int64).reshape(-1, 2)
+    upto = np.concatenate([[0], np.cumsum(p[: len(places)])])
+    end = np.searchsorted(places[:, 1], places[:, 0] + PASSAGE, "right")
+    return float((upto[end] - upto[:-1]).max(initial=0))
+
+
 @dataclass
 class SpanField:
     """Word weights (the last one for all other words), transition weights and the score's logistic curve."""
@@ -69,7 +82,7 @@ class SpanField:
         sizes = [len(c) for c in chunks]
         p = self.marginals(np.concatenate(chunks)) if chunks else np.zeros((0, CHUNK))
         ends = np.cumsum(sizes)
-        expected = np.array([p[e - n : e].sum() for e, n in zip(ends, sizes, strict=True)])
+        expected = np.array([_worst_passage(t, p[e - n : e].ravel()) for t, e, n in zip(texts, ends, sizes, strict=True)])
         marks = [np.flatnonzero(p[e - n : e].ravel() > 0.5) for e, n in zip(ends, sizes, strict=True)]
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log1p(20 * expected) + self.shift, -30, 30))), marks
 
@@ -126,11 +139,11 @@ def train_span_field(docs: DataFrame, labels: DataFrame) -> SpanField:
     ]
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice TRAINING_DOCUMENTS rows
     # Very long texts teach through their middle part, so the sample's size is bounded too.
-    middle = F.greatest(F.char_length("text") / 2 - 2000, F.lit(0)).cast("int") + 1
+    middle = F.greatest(F.char_length("text") / 2 - PASSAGE // 2, F.lit(0)).cast("int") + 1
     rows = (
         docs.where(F.col("text").isNotNull())
         .join(sample, "doc_id")
-        .select("doc_id", "toxic", F.substring(F.col("text"), middle, F.lit(4_000)).alias("text"))
+        .select("doc_id", "toxic", F.substring(F.col("text"), middle, F.lit(PASSAGE)).alias("text"))
         .orderBy("doc_id", "text")
         .limit(2 * TRAINING_DOCUMENTS)
         .collect()
