@@ -4,7 +4,8 @@ The ratio compares two multinomials over hashed word n-grams: one counted on tru
 documents, one on the whole raw corpus. A document's score is the mean log ratio of its
 n-grams, so its length does not matter, and one fixed threshold judges every document.
 Everything runs as DataFrame expressions: one pass counts the hash buckets, a second
-scores every document; neither shuffles the texts.
+scores every document. Texts are shuffled only in the first, and only when the trusted ids
+are too many to send to every task.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.llm.common import let, pin, spaced_words
+from meridian.operators.joins import small_side
 
 # Hash buckets of the n-gram counts: the only table that every task receives (2 MB).
 BUCKETS = 1 << 18
-# At most this many trusted documents, lowest hashed id first, teach the target multinomial.
-TRUSTED_DOCUMENTS = 20_000
+# Up to this many trusted ids travel to the texts.
+TRUSTED_IDS = 1_000_000
 # A document whose mean log ratio is lower reads unlike the trusted text.
 MIN_SCORE = -0.25
 
@@ -35,21 +37,13 @@ def grams(docs: DataFrame) -> DataFrame:
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The log ratio trusted / raw of every hash bucket that occurs: (bucket, weight), at most ``BUCKETS`` rows.
 
-    ``docs`` has (doc_id, text), ``trusted`` the ids of documents known to be good. Raw
-    counts cover all of ``docs``. Without trusted documents every ratio is 0.
+    ``docs`` has (doc_id, text), ``trusted`` the ids of documents known to be good. Both
+    counts cover all of their documents. Without trusted documents every ratio is 0.
     """
-    sample = (
-        trusted.select("doc_id")
-        .where(F.col("doc_id").isNotNull())
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRUSTED_DOCUMENTS)
-    )
+    known = pin(trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct())
+    known, _ = small_side(known.withColumn("_good", F.lit(1)), max_rows=TRUSTED_IDS)
     counts = pin(
-        grams(
-            docs.join(F.broadcast(sample.withColumn("_good", F.lit(1))), "doc_id", "left")  # TRUSTED_DOCUMENTS rows
-            .select("_good", spaced_words(F.col("text")).alias("_words"))
-        )
+        grams(docs.join(known, "doc_id", "left").select("_good", spaced_words(F.col("text")).alias("_words")))
         .select("_good", F.explode("_buckets").alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.count("_good").alias("good"))
