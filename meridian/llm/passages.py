@@ -3,7 +3,8 @@
 A document is read as paragraphs (lines of at least 20 words) and as 30-word windows whose
 starts depend on the words alone. Any passage of 51 words or more that two documents share
 holds at least one such window, wherever it begins, so passages inside longer paragraphs are
-found too.
+found too. Around the places found, the windows at every word are compared as well: they reach
+to the passage's first and last word.
 
 Equal pieces meet through a hash of their words. Edited paragraphs meet through MinHash
 bands: with eight bands of two values, paragraphs that are 80 % alike share a band with a
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +74,10 @@ def _content(words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each piece's words in order."""
     step = np.uint64(0x9E3779B97F4A7C15)
     power = np.cumprod(np.full(len(words.hash) + 1, step), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(words.hash) + 1, pow(int(step), -1, 1 << 64), np.uint64), dtype=np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hash * power[:-1], dtype=np.uint64)])
-    # Sums of later pieces carry a higher power; lifting every piece to the same one makes equal words equal.
-    return mix((sums[end] - sums[first]) * power[len(words.hash) - first])
+    # Sums of later pieces carry a higher power; taking it out makes equal words equal, in whatever slice they lie.
+    return mix((sums[end] - sums[first]) * inverse[first])
 
 
 def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +99,51 @@ def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _windows_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows at every word of the ranges ``spans`` and next to them; ``beyond`` marks those that reach out."""
+    for batch in batches:
+        for low, high, data, offsets in text_slices(batch.column(1)):
+            words = words_of(data, offsets)
+            spans = batch.column(2).slice(low, high - low)
+            row, ranges = pc.list_parent_indices(spans).to_numpy(), pc.list_flatten(spans)
+            opening, closing = np.searchsorted(words.row, row), np.searchsorted(words.row, row, "right")
+            begin = opening + pc.struct_field(ranges, "start").to_numpy()
+            end = opening + pc.struct_field(ranges, "end").to_numpy()
+            # A passage reaches less than WINDOW_GAP words beyond the windows found in it.
+            least = np.maximum(begin - WINDOW_GAP + 1, opening)
+            most = np.minimum(end + WINDOW_GAP - 1, closing) - WINDOW_WORDS
+            n = np.maximum(most - least + 1, 0)
+            of = np.repeat(np.arange(len(n)), n)
+            if not len(of):
+                continue
+            first = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + least[of]
+            start = (first - opening[of]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(_content(words, first, first + WINDOW_WORDS).view(np.int64)),
+                    batch.column(0).slice(low, high - low).take(pa.array(row[of])),
+                    pa.array(start),
+                    pa.array(start + np.int32(WINDOW_WORDS)),
+                    pa.array((first < begin[of]) | (first + WINDOW_WORDS > end[of])),
+                ],
+                names=["content", "doc_id", "start", "end", "beyond"],
+            )
+
+
+def _window_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each different window of a slice, with the first and the last document that hold it."""
+    for batch in _windows_around(batches):
+        held = pa.Table.from_batches([batch]).group_by("content", use_threads=False)
+        held = held.aggregate([("doc_id", "min"), ("doc_id", "max"), ("beyond", "max")])
+        held = held.select(["content", "doc_id_min", "doc_id_max", "beyond_max"])
+        yield from held.rename_columns(["content", "first_doc", "last_doc", "beyond"]).to_batches()
+
+
+def _windows_beyond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _windows_around(batches):
+        yield batch.filter(batch.column(4)).select(["content", "doc_id", "start", "end"])
+
+
 def _paragraph_grams(data: np.ndarray, offsets: np.ndarray):
     """Contents of distinct paragraphs with the range of their shingles: (content, shingles, low, high)."""
     words, first, end, whole = _pieces(data, offsets)
@@ -181,7 +229,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             ),
         ).otherwise(F.concat(done, F.array(s))),
     )
-    found = placed.join(shared, "cluster").groupBy("doc_id").agg(
+    hits = pin(placed.join(shared, "cluster").select("doc_id", "first_doc", "start", "end"))
+    places, _ = small_side(pin(hits.groupBy(F.col("doc_id").alias("in_doc")).agg(merged.alias("spans"))), max_rows=1_000_000)
+    placed_docs = docs.join(places, F.col("doc_id").eqNullSafe(F.col("in_doc"))).select("doc_id", "text", "spans")
+    longer = (
+        placed_docs.mapInArrow(_window_holders, f"content long, first_doc {kind}, last_doc {kind}, beyond boolean")
+        .groupBy("content")
+        .agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"), F.max("beyond").alias("beyond"))
+        .where((F.col("first_doc") != F.col("last_doc")) & F.col("beyond"))
+        .select("content", "first_doc")
+    )
+    longer, _ = small_side(pin(longer), max_rows=1_000_000)
+    beyond = placed_docs.mapInArrow(_windows_beyond, f"content long, doc_id {kind}, start int, end int")
+    ends = beyond.join(longer, "content").select("doc_id", "first_doc", "start", "end")
+    found = hits.unionByName(ends).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("first_doc")).alias("first_docs"), merged.alias("spans")
     )
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
