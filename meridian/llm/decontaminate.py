@@ -21,7 +21,6 @@ from meridian.operators.joins import small_side
 
 # Words: runs of ASCII digits and letters and of all characters beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Consecutive item words that make a phrase.
 PHRASE = 13
@@ -50,8 +49,9 @@ def benchmark_phrases(benchmark: DataFrame, phrase: int = PHRASE) -> DataFrame:
 
 
 def index_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The rarest word of every phrase: (term, item_id, item_at, item_words, width).
+    """The rarest word of every phrase: (term, item_id, item_at, item_words, width, phrases).
 
+    ``phrases`` lists the starts of the item's phrases that the word stands for.
     Rarity is the number of occurrences in all of ``docs``. Phrases with a word that the
     documents never use cannot occur and get no term.
     """
@@ -69,8 +69,8 @@ def index_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     return (
         rarest.where(F.col("rarest.count") > 0)
-        .select("rarest.term", "item_id", "rarest.item_at", "item_words", "width")
-        .distinct()
+        .groupBy("rarest.term", "item_id", "rarest.item_at", "item_words", "width")
+        .agg(F.collect_set("phrase_at").alias("phrases"))
     )
 
 
@@ -85,8 +85,8 @@ def postings(docs: DataFrame, terms: DataFrame, phrase: int = PHRASE, near: int
 
     One row per occurrence that lies in a whole phrase of the item: ``hits`` lists the
     document places where such phrases start, ``width`` their length. With ``near`` above 0,
-    occurrences count too that have all words of a phrase around them within ``near`` extra
-    words, in any order; these have empty ``hits``.
+    occurrences count too that have all words of a phrase around them, in any order: none
+    further away than the phrase is long, plus ``near`` words. These have empty ``hits``.
     """
 
     def phrases_at(doc_words: Column, item_words: Column, first: Column, width: Column) -> Column:
@@ -128,7 +128,14 @@ def postings(docs: DataFrame, terms: DataFrame, phrase: int = PHRASE, near: int
     placed = docs.join(listed, "doc_id").select("doc_id", F.inline(around)).join(few, "term")
     back = F.least("at", "item_at", F.lit(phrase - 1))
     skip = F.least("at", F.lit(reach)) - back
-    piece = F.slice("item_words", F.greatest(F.col("item_at") - F.col("width") + 1, F.lit(0)) + 1, F.col("width"))
+    far = F.col("width") - 1 + near
+    before = F.least("at", far)
+    close = let(
+        F.slice("around", F.least("at", F.lit(reach)) - before + 1, before + far + 1),
+        lambda words: F.exists(
+            "phrases", lambda p: F.size(F.array_except(F.slice("item_words", p + 1, F.col("width")), words)) == 0
+        ),
+    )
     return placed.select(
         "doc_id",
         "item_id",
@@ -139,7 +146,7 @@ def postings(docs: DataFrame, terms: DataFrame, phrase: int = PHRASE, near: int
             F.col("at") - back,
             F.col("width"),
         ).alias("hits"),
-        (F.size(F.array_except(piece, "around")) == 0 if near else F.lit(False)).alias("close"),
+        (close if near else F.lit(False)).alias("close"),
     ).where((F.size("hits") > 0) | F.col("close"))
 
 
@@ -171,7 +178,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, phrase: int = PHRASE, n
         F.array_sort(F.collect_set(F.when(exact, F.col("item_id").cast("string")))).alias("items"),
         F.array_sort(F.collect_set(F.when(~exact, F.col("item_id").cast("string")))).alias("near"),
     )
-    counted = docs.select("doc_id", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("n_words"))
+    counted = docs.select("doc_id", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     none = F.array().cast("array<string>")
     return counted.join(per_doc, "doc_id", "left").select(

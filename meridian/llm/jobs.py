@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from meridian.llm import decontaminate, jaccard, language, licenses, mixing, passages, quality, secrets, toxicity, urls
 from meridian.llm.common import read_table
 
+# Words that an edited benchmark phrase may have gained.
+NEAR_WORDS = 5
+
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Quality counts and verdict of every document, judged against the documents labelled good."""
@@ -22,8 +25,14 @@ def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
-    """How much of every document is benchmark text, with a digest of the items found."""
-    found = decontaminate.contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    """How much of every document is benchmark text, with a digest of the items found.
+
+    ``near_items`` names the items of which only an edited phrase occurs: all its words, in any
+    order, each at most the phrase's length and ``NEAR_WORDS`` words away from its rarest word.
+    """
+    found = decontaminate.contamination(
+        read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), near=NEAR_WORDS
+    )
     return found.select(
         "doc_id",
         "n_words",
@@ -31,6 +40,7 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.array_join("near_items", ",").alias("near_items"),
     )
 
 
