@@ -31,9 +31,18 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows that repeat an id one stays, of rows without an id one for each different text.
+    """
     groups = jaccard.near_copies(docs, jaccard.Similarity(words=5, percent=80))
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    often = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    often, _ = small_side(pin(often), max_rows=1_000_000)
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    once = kept.join(often, same_id, "left_anti")
+    repeated = kept.join(often, same_id, "left_semi").groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return once.unionByName(repeated.agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +62,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as its source's budget takes it, numbered by ``epoch``."""
     taken = mixing.mix_sources(docs, mixing.label_quality(read_table(spark, sf_dir, "labels")))
-    times = taken.where(F.col("times") > 0).select("doc_id", "times")
-    mixed = docs.join(times, "doc_id").withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
+    # Rows of one id and source are taken equally often.
+    times = taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("times").alias("times"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    mixed = docs.join(times.where(F.col("times") > 0), same).withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
     return mixed.select(*docs.columns, "epoch")
 
 
