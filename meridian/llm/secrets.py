@@ -2,10 +2,11 @@
 
 Patterns find assignments to secret-sounding names, access keys and long hexadecimal
 strings. Every other long token that mixes in a digit is a candidate. A convolutional
-network reads the candidate and the text before it, character by character. It is trained
+network reads the candidate and the text around it, character by character; long candidates
+are read in overlapping pieces, and the most suspicious one counts. It is trained
 in numpy on findings labelled by the patterns: matched values against the remaining
-candidates. In half of its training examples the preceding text is blanked, so it has to
-learn what a secret looks like, not only what stands before it. Scores are calibrated on
+candidates. In half of its training examples the surrounding text is blanked, so it has to
+learn what a secret looks like, not only what stands around it. Scores are calibrated on
 held-out findings, and the threshold is the highest that still recalls the wanted share.
 """
 
@@ -33,7 +34,7 @@ _DIGIT = re.compile(r"[0-9]")
 # The network is fitted on the findings of at most this many documents, lowest hashed id first.
 TRAINING_DOCUMENTS = 10_000
 MIN_RECALL = 0.98
-BEFORE, VALUE = 24, 40
+BEFORE, VALUE, AFTER = 24, 40, 24
 Span = tuple[int, int, str]
 
 
@@ -62,11 +63,19 @@ def candidates(text: str, known: list[tuple[int, int, str, int]]) -> list[tuple[
     return [(a, b) for a, b in tokens if free(a, b)]
 
 
-def encode(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes of the text before a token and of the token, each padded with 0."""
+def encode(text: str, start: int, end: int, at: int = 0) -> np.ndarray:
+    """Character codes of the text before a token, of the token from place ``at`` on and of the text after it, padded with 0."""
     before = text[max(0, start - BEFORE) : start].encode("ascii", "replace")
-    value = text[start : min(end, start + VALUE)].encode("ascii", "replace")
-    return np.frombuffer(before.rjust(BEFORE, b"\0") + value.ljust(VALUE, b"\0"), np.uint8) & 127
+    value = text[start + at : min(end, start + at + VALUE)].encode("ascii", "replace")
+    after = text[end : end + AFTER].encode("ascii", "replace")
+    codes = before.rjust(BEFORE, b"\0") + value.ljust(VALUE, b"\0") + after.ljust(AFTER, b"\0")
+    return np.frombuffer(codes, np.uint8) & 127
+
+
+def pieces(text: str, start: int, end: int) -> list[np.ndarray]:
+    """The codes of a whole token, in pieces that overlap by half or more."""
+    last = max(0, end - start - VALUE)
+    return [encode(text, start, end, at) for at in [*range(0, last, VALUE // 2), last]]
 
 
 @dataclass
@@ -87,10 +96,10 @@ class CharNetwork:
         seen = np.lib.stride_tricks.sliding_window_view(self.embed[codes], self.WIDTH, axis=1)
         seen = np.ascontiguousarray(seen.transpose(0, 1, 3, 2)).reshape(len(codes), codes.shape[1] - self.WIDTH + 1, -1)
         maps = np.maximum(seen @ self.filters + self.bias, 0)
-        # Text before the token and the token are pooled apart.
-        cut = BEFORE - self.WIDTH + 1
-        best = np.stack([maps[:, :cut].argmax(1), maps[:, cut:].argmax(1) + cut], 1)
-        pooled = np.take_along_axis(maps, best.reshape(len(codes), 2, -1), 1).reshape(len(codes), -1)
+        # The text before the token, the token and the text after it are pooled apart.
+        cuts = (0, BEFORE - self.WIDTH + 1, BEFORE + VALUE, maps.shape[1])
+        best = np.stack([maps[:, a:b].argmax(1) + a for a, b in zip(cuts, cuts[1:])], 1)
+        pooled = np.take_along_axis(maps, best, 1).reshape(len(codes), -1)
         return seen, best, pooled, pooled @ self.out[:-1] + self.out[-1]
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
@@ -106,7 +115,7 @@ class CharNetwork:
         size, count = 8, 16
         net = cls(
             rng.normal(0, 0.3, (128, size)), rng.normal(0, 0.2, (cls.WIDTH * size, count)), np.zeros(count),
-            np.append(rng.normal(0, 0.2, 2 * count), 0.0),
+            np.append(rng.normal(0, 0.2, 3 * count), 0.0),
         )
         order = rng.permutation(len(codes))
         held, train = order[: len(order) // 5], order[len(order) // 5 :]
@@ -116,11 +125,12 @@ class CharNetwork:
         for _ in range(epochs):
             for at in np.array_split(rng.permutation(train), max(1, len(train) // 64)):
                 x = codes[at].copy()
-                x[rng.random(len(at)) < 0.5, :BEFORE] = 0
+                alone = rng.random(len(at)) < 0.5
+                x[alone, :BEFORE] = x[alone, BEFORE + VALUE :] = 0
                 seen, best, pooled, logit = net._forward(x)
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[at]) * weight[at] / len(at)
                 g_out = np.append(pooled.T @ error, error.sum())
-                g_pool = (error[:, None] * net.out[:-1] * (pooled > 0)).reshape(len(at), 2, count)
+                g_pool = (error[:, None] * net.out[:-1] * (pooled > 0)).reshape(len(at), 3, count)
                 g_maps = np.zeros((*seen.shape[:2], count))
                 np.put_along_axis(g_maps, best, g_pool, 1)
                 g_filters = np.einsum("nlw,nlc->wc", seen, g_maps, optimize=True)
@@ -146,7 +156,7 @@ class CharNetwork:
             self.slope -= 0.05 * float((error * logit).mean() / (1 + (logit**2).mean()))
             self.shift -= 0.5 * float(error.mean())
         real = self.probability(codes)[labels == 1]
-        self.threshold = max(0.5, float(np.quantile(real, 1 - MIN_RECALL, method="lower"))) if len(real) else 0.5
+        self.threshold = float(np.quantile(real, 1 - MIN_RECALL, method="lower")) if len(real) else 0.5
 
 
 def train_network(docs: DataFrame) -> CharNetwork | None:
@@ -158,8 +168,8 @@ def train_network(docs: DataFrame) -> CharNetwork | None:
             rows = []
             for text in frame["text"].dropna():
                 known = pattern_spans(text)
-                rows += [(encode(text, value, end).tobytes(), 1) for _, end, _, value in known]
-                rows += [(encode(text, *token).tobytes(), 0) for token in candidates(text, known)]
+                rows += [(codes.tobytes(), 1) for _, end, _, value in known for codes in pieces(text, value, end)]
+                rows += [(codes.tobytes(), 0) for token in candidates(text, known) for codes in pieces(text, *token)]
             yield pd.DataFrame(rows, columns=["codes", "label"])
 
     found = (
@@ -181,15 +191,16 @@ def train_network(docs: DataFrame) -> CharNetwork | None:
 
 def spans_of(texts: list[str], network: CharNetwork | None) -> list[list[Span]]:
     """All secret spans of each text, by start and then kind."""
-    found, pending, codes = [], [], []
+    found, pending, first, codes = [], [], [], []
     for i, text in enumerate(texts):
         known = pattern_spans(text)
         found.append([(a, b, kind) for a, b, kind, _ in known])
         for token in candidates(text, known) if network else []:
             pending.append((i, *token))
-            codes.append(encode(text, *token))
+            first.append(len(codes))
+            codes += pieces(text, *token)
     if codes:
-        secret = network.probability(np.stack(codes)) >= network.threshold
+        secret = np.maximum.reduceat(network.probability(np.stack(codes)), first) >= network.threshold
         for (i, a, b), yes in zip(pending, secret, strict=True):
             if yes:
                 found[i].append((a, b, "model"))
