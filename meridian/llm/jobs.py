@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm import decontaminate, jaccard, language, licenses, mixing, passages, quality, secrets, toxicity, urls
+from meridian.llm import (
+    decontaminate,
+    jaccard,
+    language,
+    licenses,
+    merkle,
+    mixing,
+    passages,
+    quality,
+    secrets,
+    toxicity,
+    urls,
+    warc,
+    whitening,
+)
 from meridian.llm.common import read_table
+from meridian.session import work_dir
 
 # Words that an edited benchmark phrase may have gained.
 NEAR_WORDS = 5
@@ -105,3 +122,34 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def shared_passages(spark: SparkSession, base: str) -> DataFrame:
     """Documents that share long passages with others, and which document keeps each passage."""
     return passages.repeated_passages(read_table(spark, base, "documents"))
+
+
+def page_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Every page as its record in a web archive gives it back: payload length and digest, and which page holds the payload."""
+    pages = read_table(spark, base, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    folder = work_dir(spark, f"archive-{uuid.uuid4().hex}")
+    warc.write_archives(pages, folder)
+    return warc.archived_pages(warc.read_archives(spark, folder, payloads=False))
+
+
+def document_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """A Merkle proof for every document, tried on a copy of which half the texts have lost their line breaks.
+
+    ``verified`` is false for exactly the documents that the copy changes.
+    """
+    docs = read_table(spark, base, "documents")
+    joined = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+
+    def digest(text: Column) -> Column:
+        return merkle.row_digest([*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text])
+
+    leaves = docs.select(
+        "doc_id", "source", digest(F.col("text")).alias("leaf"), digest(F.coalesce(joined, F.col("text"))).alias("found")
+    )
+    return merkle.merkle_proofs(leaves).drop("proof")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding in the coordinates of the 32 strongest principal components, whitened."""
+    found = whitening.whiten(read_table(spark, base, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
