@@ -26,6 +26,11 @@ PASSAGE = 4_000
 _TOKEN = re.compile(r"[^\W\d_]+")
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case and of equal length: the dotted capital I alone would become two characters."""
+    return text.replace("\u0130", "i").lower()
+
+
 def _chunks(tokens: np.ndarray) -> np.ndarray:
     """Token ids in rows of ``CHUNK``, padded with -1."""
     rows = max(1, -(-len(tokens) // CHUNK))
@@ -38,7 +43,7 @@ def _worst_passage(text: str, p: np.ndarray) -> float:
     """The highest sum of the tokens' values ``p`` over any ``PASSAGE`` characters of the text."""
     if len(text) <= PASSAGE:
         return float(p.sum())
-    places = np.array([m.span() for m in _TOKEN.finditer(text.lower())], np.int64).reshape(-1, 2)
+    places = np.array([m.span() for m in _TOKEN.finditer(_lower(text))], np.int64).reshape(-1, 2)
     upto = np.concatenate([[0], np.cumsum(p[: len(places)])])
     end = np.searchsorted(places[:, 1], places[:, 0] + PASSAGE, "right")
     return float((upto[end] - upto[:-1]).max(initial=0))
@@ -56,7 +61,7 @@ class SpanField:
 
     def tokens(self, text: str) -> np.ndarray:
         other = len(self.words)
-        return np.array([self.words.get(w, other) for w in _TOKEN.findall(text.lower())], np.int64)
+        return np.array([self.words.get(w, other) for w in _TOKEN.findall(_lower(text))], np.int64)
 
     def passes(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Forward and backward odds of the toxic state at every place, and the words' own odds."""
@@ -91,7 +96,7 @@ class SpanField:
         """Train on labelled documents. Without any, nothing counts as toxic."""
         if not texts:
             return cls({}, np.array([-4.0]), np.zeros((2, 2)), shift=-3.0)
-        found = [_TOKEN.findall(t.lower()) for t in texts]
+        found = [_TOKEN.findall(_lower(t)) for t in texts]
         counts: dict[str, list[int]] = {}
         for words, label in zip(found, toxic, strict=True):
             for w in set(words):
@@ -163,7 +168,7 @@ def toxicity(text: Column, field: SpanField) -> Column:
             score, marks = field.judge(part)
             scores.append(score)
             for t, m in zip(part, marks, strict=True):
-                places = [x.span() for x in _TOKEN.finditer(t.lower())] if len(m) else []
+                places = [x.span() for x in _TOKEN.finditer(_lower(t))] if len(m) else []
                 spans.append([{"start": places[i][0], "end": places[i][1]} for i in m])
         return pd.DataFrame({"score": np.concatenate(scores) if scores else [], "spans": spans})
 
