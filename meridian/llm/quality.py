@@ -3,6 +3,8 @@
 The ratio compares two multinomials over hashed word n-grams: one counted on trusted
 documents, one on the whole raw corpus. A document's score is the mean log ratio of its
 n-grams, so its length does not matter, and one fixed threshold judges every document.
+Each half of the documents is judged by the counts of the other half: a document's own words do
+not speak for it, and the verdicts do not depend on how large the corpus is.
 Everything runs as DataFrame expressions: one pass counts the hash buckets, a second
 scores every document. Texts are shuffled only in the first, and only when the trusted ids
 are too many to send to every task.
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from meridian.llm.common import let, pin, spaced_words
 from meridian.operators.joins import small_side
 
-# Hash buckets of the n-gram counts: the only table that every task receives (2 MB).
+# Hash buckets of the n-gram counts of each half: the only table that every task receives (10 MB).
 BUCKETS = 1 << 18
 # Up to this many trusted ids travel to the texts.
 TRUSTED_IDS = 1_000_000
@@ -34,25 +36,30 @@ def grams(docs: DataFrame) -> DataFrame:
     ).drop("_words")
 
 
+def half_of(text: Column) -> Column:
+    """0 or 1: the half that a text belongs to. Equal texts are in the same half."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The log ratio trusted / raw of every hash bucket that occurs: (bucket, weight), at most ``BUCKETS`` rows.
+    """The log ratio trusted / raw of hash buckets, for each half by the counts of the other: (half, bucket, weight).
 
-    ``docs`` has (doc_id, text), ``trusted`` the ids of documents known to be good. Both
-    counts cover all of their documents. Without trusted documents every ratio is 0.
+    ``docs`` has (doc_id, text), ``trusted`` the ids of documents known to be good. The
+    counts cover all documents. Without trusted documents every ratio is 0. There are at most
+    2 x ``BUCKETS`` rows; a bucket that the other half lacks has none and is neutral.
     """
     known = pin(trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct())
     known, _ = small_side(known.withColumn("_good", F.lit(1)), max_rows=TRUSTED_IDS)
     counts = pin(
-        grams(docs.join(known, "doc_id", "left").select("_good", spaced_words(F.col("text")).alias("_words")))
-        .select("_good", F.explode("_buckets").alias("bucket"))
-        .groupBy("bucket")
+        grams(docs.join(known, "doc_id", "left").select("_good", half_of(F.col("text")).alias("_half"), spaced_words(F.col("text")).alias("_words")))
+        .select("_good", "_half", F.explode("_buckets").alias("bucket"))
+        .groupBy("_half", "bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.count("_good").alias("good"))
     )
-    totals = counts.agg(F.sum("raw").alias("n"), F.sum("good").alias("g")).first()
-    share = (totals["g"] or 0) / (totals["n"] or 1)
+    totals = counts.groupBy("_half").agg((F.sum("good") / F.sum("raw")).alias("share"))
     # Compared with the count expected if trusted text were like the rest; one added to both keeps rare grams neutral.
-    ratio = F.log((F.col("good") + 1) / (F.col("raw") * share + 1))
-    return counts.select("bucket", ratio.alias("weight"))
+    ratio = F.log((F.col("good") + 1) / (F.col("raw") * F.col("share") + 1))
+    return counts.join(F.broadcast(totals), "_half").select((1 - F.col("_half")).alias("half"), "bucket", ratio.alias("weight"))
 
 
 def repeated_words(words: Column) -> Column:
@@ -102,6 +109,7 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     counted = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("_row"),
+        half_of(F.col("text")).alias("half"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         spaced_words(F.col("text")).alias("_words"),
@@ -112,12 +120,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     per_gram = grams(counted.withColumn("_words", one)).select("*", F.posexplode("_buckets").alias("_order", "bucket"))
     first = (F.col("_order") == 0) & F.col("_word").isNotNull()
     judged = (
-        per_gram.join(F.broadcast(weights), "bucket", "left")  # at most BUCKETS rows
+        per_gram.join(F.broadcast(weights), ["half", "bucket"], "left")  # at most 2 x BUCKETS rows
         .groupBy("doc_id", "_row", "n_symbols", "n_dup_lines", "n_repeat_words")
         .agg(
             F.count_if(first).alias("n_words"),
             F.coalesce(F.sum(F.when(first, F.char_length("_word"))), F.lit(0)).cast("long").alias("word_chars"),
-            F.avg("weight").alias("score"),
+            F.avg(F.coalesce("weight", F.lit(0.0))).alias("score"),
         )
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
