@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meridian.llm import decontaminate, jaccard, mixing, quality, secrets
 from meridian.llm.common import pin, read_table
@@ -18,41 +19,63 @@ from meridian.operators.joins import small_side
 from meridian.session import work_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as (doc_id, text, source, row): whole rows in one column, so no name of theirs can clash.
+
+    A row without an id gets one made from its text, which tells it from other such rows.
+    """
+    made_up = F.xxhash64(F.lit("row without id"), "text")
+    return docs.select(F.coalesce("doc_id", made_up).alias("doc_id"), "text", "source", F.struct("*").alias("row"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids, which are sent to the texts while they are few."""
+    """The rows of ``docs``, keyed, whose ids are not ``rejected``. These are sent to the texts while they are few."""
     few, _ = small_side(pin(rejected.select("doc_id").distinct()), max_rows=1_000_000)
-    return docs.join(few, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(few, "doc_id", "left_anti")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts are rejected. Of rows that repeat an id, all go if one is rejected.
+    """
+    docs = _keyed(docs)
     trusted = quality.trusted_documents(read_table(spark, sf_dir, "labels"))
-    return _without(docs, quality.judge_quality(docs, trusted).where(~F.col("kept")))
+    return _without(docs, quality.judge_quality(docs, trusted).where(~F.col("kept"))).select("row.*")
+
+
+def _has_map(kind: T.DataType) -> bool:
+    return "map<" in kind.simpleString() or "variant" in kind.simpleString()
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
     Of rows that repeat an id one stays, of rows without an id one for each different text.
+    Documents without words are copies of nothing and stay.
     """
+    ordered = [f"row.`{field.name}`" for field in docs.schema if not _has_map(field.dataType)]
+    docs = _keyed(docs)
     groups = jaccard.near_copies(docs, jaccard.Similarity(words=5, percent=80))
     kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
-    often = docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    often = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     often, _ = small_side(pin(often), max_rows=1_000_000)
-    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
-    once = kept.join(often, same_id, "left_anti")
-    repeated = kept.join(often, same_id, "left_semi").groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return once.unionByName(repeated.agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    repeated = kept.join(often, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", F.struct(*ordered)).alias("row"))
+    return kept.join(often, "doc_id", "left_anti").select("row").unionByName(repeated.select("row")).select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Documents without words stay. Of rows that repeat an id, all go if one is contaminated.
+    """
+    docs = _keyed(docs)
     found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    return _without(docs, found.where("contaminated")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts; every document stays."""
+    """Replace secrets in the texts; every document stays, null texts stay null."""
     clean = docs.withColumn("text", secrets.redacted(F.col("text"), secrets.train_network(docs)))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
@@ -60,13 +83,17 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's budget takes it, numbered by ``epoch``."""
+    """The training mix: each document as often as its source's budget takes it, numbered by ``epoch``.
+
+    Rows that repeat an id within a source are taken equally often. A column ``epoch`` that the
+    documents already have is replaced.
+    """
+    others = [f"row.`{name}`" for name in docs.columns if name != "epoch"]
+    docs = _keyed(docs)
     taken = mixing.mix_sources(docs, mixing.label_quality(read_table(spark, sf_dir, "labels")))
-    # Rows of one id and source are taken equally often.
-    times = taken.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(F.max("times").alias("times"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    mixed = docs.join(times.where(F.col("times") > 0), same).withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times"))))
-    return mixed.select(*docs.columns, "epoch")
+    times = taken.groupBy("doc_id", F.col("source").alias("from")).agg(F.max("times").alias("times")).where("times > 0")
+    mixed = docs.join(times, "doc_id").where(F.col("source").eqNullSafe(F.col("from")))
+    return mixed.select(*others, F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("epoch"))
 
 
 STAGES = [
