@@ -72,11 +72,13 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buffered_pairs: int = BUFFERED_PAIRS,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group (like numpy/pandas ``quantile``).
 
     Returns one row per group and probability: ``by..., p, value, n`` where ``n`` is the
-    group's count of non-null values. Distinct (group, value) pairs are counted first,
+    group's count of non-null values. A row stands for as many values as its column ``count``
+    says, or for one. Distinct (group, value) pairs are counted first,
     so repeated values never enlarge a task. When the pairs number at most
     ``buffered_pairs`` (checked with one count), the pre-counted pairs feed Spark's
     ``percentile`` with frequencies; larger inputs take the range-partitioned path.
@@ -85,7 +87,8 @@ def exact_quantiles(
     ensure_checkpoint_dir(df.sparkSession)
     # Pinned once: the size check and whichever path follows read the same pairs.
     counted_pairs = (
-        df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+        df.where(F.col(value).isNotNull()).groupBy(*by, value)
+        .agg((F.sum(count) if count else F.count(F.lit(1))).alias("_n"))
         .checkpoint(eager=True)
     )
     if buffered_pairs > 0 and counted_pairs.limit(buffered_pairs + 1).count() <= buffered_pairs:
@@ -155,10 +158,15 @@ def exact_quantiles(
 
 
 def quantile_columns(
-    df: DataFrame, value: str, probs: dict[str, float], by: Sequence[str] = (), buffered_pairs: int = BUFFERED_PAIRS
+    df: DataFrame,
+    value: str,
+    probs: dict[str, float],
+    by: Sequence[str] = (),
+    buffered_pairs: int = BUFFERED_PAIRS,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact quantiles widened to one named column per probability: ``by..., <name>..., n``."""
-    long = exact_quantiles(df, value, sorted(set(probs.values())), by, buffered_pairs)
+    long = exact_quantiles(df, value, sorted(set(probs.values())), by, buffered_pairs, count)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name) for name, p in probs.items()]
     return long.groupBy(*by).agg(*aggs, F.max("n").alias("n"))
 

@@ -6,7 +6,9 @@ pass serves all three, and per-metric statistics (one row per metric) are broadc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions.numbers import money_sum
@@ -45,16 +47,46 @@ def to_long(metrics: DataFrame, names=METRICS) -> DataFrame:
     return metrics.unpivot("customer", list(names), "metric", "value")
 
 
+def outlier_caps(long: DataFrame, by: Sequence[str] = ("metric",), count: str | None = None) -> DataFrame:
+    """(by..., cap): q3 + 1.5 * IQR of each group's values."""
+    quart = quantile_columns(long, "value", {"q1": 0.25, "q3": 0.75}, by=by, count=count)
+    return quart.select(*by, (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("cap"))
+
+
 def cap_outliers(long: DataFrame) -> DataFrame:
     """Cap each metric at q3 + 1.5 * IQR over customers; no lower cap; nulls stay null."""
-    quart = quantile_columns(long, "value", {"q1": 0.25, "q3": 0.75}, by=["metric"])
-    caps = quart.select("metric", (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("cap"))
     v = F.col("value")
-    return long.join(F.broadcast(caps), "metric", "left").withColumn(
+    return long.join(F.broadcast(outlier_caps(long)), "metric", "left").withColumn(
         "value", F.when(v > F.col("cap"), F.col("cap")).otherwise(v)
     ).drop("cap")
 
 
+def quantile_edges(long: DataFrame, bands: int = 3, by: Sequence[str] = ("metric",), count: str | None = None) -> DataFrame:
+    """(by..., edges): the quantiles at i / n of each group, n = min(bands, distinct values), repeats merged."""
+    probs = sorted({i / n for n in range(1, bands + 1) for i in range(n + 1)})
+    edges_long = exact_quantiles(long, "value", probs, by=by, count=count)
+    distinct = long.groupBy(*by).agg(F.count_distinct("value").alias("_d"))
+    nb = F.least(F.lit(bands), F.col("_d"))
+    return (
+        edges_long.join(distinct, list(by))
+        .where(F.abs(F.col("p") * nb - F.rint(F.col("p") * nb)) < F.lit(1e-9))
+        .groupBy(*by)
+        .agg(F.array_sort(F.array_distinct(F.collect_list("value"))).alias("edges"))
+    )
+
+
+def band_score(v: Column, edges: Column, ascending: Column | None = None) -> Column:
+    """The score of ``v`` in the right-closed bins between ``edges``: the lowest bin scores highest; null outside.
+
+    Where ``ascending`` holds, the lowest bin scores 1.
+    """
+    bins = F.greatest(F.size(edges) - 1, F.lit(1))
+    below = F.size(F.filter(F.slice(edges, 2, F.greatest(F.size(edges) - 2, F.lit(0))), lambda e: v > e))
+    inside = (v >= F.element_at(edges, 1)) & (v <= F.element_at(edges, -1))
+    score = bins - below if ascending is None else F.when(ascending, below + F.lit(1)).otherwise(bins - below)
+    return F.when(v.isNotNull() & inside, score.cast("int"))
+
+
 def quantile_scores(long: DataFrame, bands: int = 3, ascending: tuple[str, ...] = ()) -> DataFrame:
     """Score values in quantile bands per metric; the lowest band scores highest.
 
@@ -64,26 +96,9 @@ def quantile_scores(long: DataFrame, bands: int = 3, ascending: tuple[str, ...]
     A constant metric keeps one bin and scores 1. Metrics named in ``ascending`` score
     the other way round (lowest band 1).
     """
-    probs = sorted({i / n for n in range(1, bands + 1) for i in range(n + 1)})
-    edges_long = exact_quantiles(long, "value", probs, by=["metric"])
-    distinct = long.groupBy("metric").agg(F.count_distinct("value").alias("_d"))
-    nb = F.least(F.lit(bands), F.col("_d"))
-    picked = (
-        edges_long.join(distinct, "metric")
-        .where(F.abs(F.col("p") * nb - F.rint(F.col("p") * nb)) < F.lit(1e-9))
-        .groupBy("metric")
-        .agg(F.array_sort(F.array_distinct(F.collect_list("value"))).alias("edges"))
-    )
-    inner = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
-    bins = F.greatest(F.size("edges") - 1, F.lit(1))
-    v = F.col("value")
-    below = F.size(F.filter(inner, lambda e: v > e))
-    inside = (v >= F.element_at("edges", 1)) & (v <= F.element_at("edges", -1))
-    descending = (bins - below).cast("int")
-    flipped = (below + F.lit(1)).cast("int")
-    score = F.when(F.col("metric").isin(list(ascending)), flipped).otherwise(descending) if ascending else descending
-    return long.join(F.broadcast(picked), "metric", "left").withColumn(
-        "score", F.when(v.isNotNull() & inside, score)
+    flipped = F.col("metric").isin(list(ascending)) if ascending else None
+    return long.join(F.broadcast(quantile_edges(long, bands)), "metric", "left").withColumn(
+        "score", band_score(F.col("value"), F.col("edges"), flipped)
     ).drop("edges")
 
 
@@ -91,21 +106,23 @@ def quantile_scores_strict(long: DataFrame, bands: int = 3) -> DataFrame:
     """Score values in exactly ``bands`` right-closed quantile bins per metric, labelled ``bands``..1.
 
     Edges are the quantiles at i / ``bands``. Unlike :func:`quantile_scores`, repeated
-    edges are not merged: the job fails with an error naming the metric. The check is
-    an expression in the plan, so it costs no extra pass over the data.
+    edges are not merged: the job fails with an error naming the metric, also when only rows
+    are counted. The check is an expression in the plan, so it costs no extra pass over the data.
+    A metric without any value has no edges and no rows.
     """
     probs = [i / bands for i in range(bands + 1)]
     edges = exact_quantiles(long, "value", probs, by=["metric"]).groupBy("metric").agg(
         F.array_sort(F.collect_list("value")).alias("edges")
     )
     repeated = F.size(F.array_distinct("edges")) < F.size("edges")
-    guard = F.when(repeated, F.raise_error(F.concat(F.lit("repeated quantile edges in metric "), F.col("metric"))))
-    checked = edges.select("metric", F.coalesce(guard.cast("array<double>"), F.col("edges")).alias("edges"))
+    failed = F.raise_error(F.concat(F.lit("repeated quantile edges in metric "), F.col("metric")))
+    # The join needs its key whatever columns are read later, so the check cannot be pruned away.
+    checked = edges.select(F.when(repeated, failed.cast("string")).otherwise(F.col("metric")).alias("metric"), "edges")
     inner = F.slice(F.col("edges"), 2, F.lit(bands - 1))
     v = F.col("value")
     below = F.size(F.filter(inner, lambda e: v > e))
     inside = (v >= F.element_at("edges", 1)) & (v <= F.element_at("edges", -1))
-    return long.join(F.broadcast(checked), "metric", "left").withColumn(
+    return long.join(F.broadcast(checked), "metric").withColumn(
         "score", F.when(v.isNotNull() & inside, (F.lit(bands) - below).cast("int"))
     ).drop("edges")
 

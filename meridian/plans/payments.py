@@ -12,6 +12,7 @@ from meridian.functions.calendar import parse_timestamp
 from meridian.operators import cohorts, engagement, payments, profile, rfm
 from meridian.operators.positions import exact_quantiles
 from meridian.operators.reshape import group_bounds
+from meridian.operators.segment_moves import segment_moves
 from meridian.session import output_dir
 from meridian.sources.archives import read_workbooks
 from meridian.sources.tables import TableSet, read_published
@@ -117,6 +118,11 @@ def rfm_segmentation(spark: SparkSession, base: str) -> DataFrame:
     return rfm.rfm_segments(clean(spark, base))
 
 
+def rfm_segment_moves(spark: SparkSession, base: str) -> DataFrame:
+    """Moves of customers between RFM codes, from each month's end to the next."""
+    return segment_moves(clean(spark, base))
+
+
 def rfm_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Thirty equal-width bin counts of each capped RFM metric."""
     return rfm.rfm_histograms(clean(spark, base))

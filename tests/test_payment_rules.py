@@ -108,6 +108,8 @@ def test_quantile_scores_strict_matches_qcut(spark):
 def test_quantile_scores_strict_fails_on_repeated_edges(spark):
     with pytest.raises(Exception, match="repeated quantile edges in metric m"):
         rfm.quantile_scores_strict(_long(spark, [1, 1, 1, 1, 2, 2, 3, 9])).collect()
+    with pytest.raises(Exception, match="repeated quantile edges"):
+        rfm.quantile_scores_strict(_long(spark, [5] * 9)).count()  # reads no score
 
 
 def test_histogram_matches_numpy(spark):
