@@ -154,13 +154,19 @@ def with_categories(rows: DataFrame, rules: DataFrame, fallback: str = "other")
     """``rows`` with the rule category of their ``host``, ``fallback`` when none matches.
 
     For reports: ``rows`` are already counted per host, so the log itself is never shuffled
-    to its categories. They are pinned, as their hosts are matched first.
+    to its categories. They are pinned, as their hosts are matched first. When the categories
+    are too many for a broadcast, a host in very many rows is spread over several tasks.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint()
     cats = host_categories(rows.select("host").where(F.col("host").isNotNull()).distinct(), rules).checkpoint()
-    cats, _ = small_side(cats, CATEGORY_ROWS)
-    return rows.join(cats, "host", "left").withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))
+    small, hinted = small_side(cats, CATEGORY_ROWS)
+    if hinted:
+        joined = rows.join(small, "host", "left")
+    else:
+        counts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        joined = salted_left_join(rows, cats, "host", counts, salt_from=rows.columns)
+    return joined.withColumn("category", F.coalesce(F.col("category"), F.lit(fallback)))
 
 
 def classify_requests(log: DataFrame, rules: DataFrame, fallback: str = "other", pin: bool = True) -> DataFrame:

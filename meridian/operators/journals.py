@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.joins import small_side
 from meridian.operators.positions import quantile_columns
+from meridian.session import ensure_checkpoint_dir
 
 
 def prepare_journals(journals: DataFrame) -> DataFrame:
@@ -53,32 +54,33 @@ def top_areas(medians: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFr
 
 
 def box_stats(values: DataFrame, by: Sequence[str], value: str = "female_pct") -> DataFrame:
-    """Quartiles, whiskers (furthest values within 1.5 IQR, never inside the box) and outliers."""
+    """Quartiles, whiskers (furthest values within 1.5 IQR, never inside the box) and outliers.
+
+    ``values`` are read once, to count how often each value occurs in a group. All figures come
+    from these counts.
+    """
     by = list(by)
-    quart = quantile_columns(values, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
+    ensure_checkpoint_dir(values.sparkSession)
+    counts = values.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_k")).checkpoint()
+    quart = quantile_columns(counts, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, count="_k").checkpoint()
     # One row per group: broadcast when the group count allows, so a dominant group's
     # values are never gathered into one join task.
-    quart, _ = small_side(quart)
-    iqr = F.col("q3") - F.col("q1")
-    fenced = values.join(quart, by).withColumn("_lo", F.col("q1") - F.lit(1.5) * iqr).withColumn(
-        "_hi", F.col("q3") + F.lit(1.5) * iqr
+    few, _ = small_side(quart)
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    v = F.col("_v")
+    ends = counts.join(few, by).groupBy(*by).agg(
+        F.min(F.when(v >= F.col("q1") - reach, v)).alias("_low"), F.max(F.when(v <= F.col("q3") + reach, v)).alias("_high")
     )
-    v = F.col(value)
-    stats = fenced.groupBy(*by).agg(
-        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
-    )
-    stats = stats.withColumn("low_whisker", F.least(F.col("_wl"), F.col("q1"))).withColumn(
-        "high_whisker", F.greatest(F.col("_wh"), F.col("q3"))
+    stats = (
+        quart.join(ends, by)
+        .withColumn("low_whisker", F.least("_low", "q1"))
+        .withColumn("high_whisker", F.greatest("_high", "q3"))
+        .checkpoint()
     )
     whiskers, _ = small_side(stats.select(*by, "low_whisker", "high_whisker"))
-    outside = fenced.join(whiskers, by).where(
-        (v < F.col("low_whisker")) | (v > F.col("high_whisker"))
-    )
+    outside = counts.join(whiskers, by).where((v < F.col("low_whisker")) | (v > F.col("high_whisker")))
     # Repeated outlier values travel once with their count and are expanded after the merge.
-    repeats = outside.groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).cast("int").alias("_k"))
-    outliers = repeats.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_v", "_k"))).alias("_o")).select(
+    outliers = outside.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_v", F.col("_k").cast("int").alias("_k")))).alias("_o")).select(
         *by, F.flatten(F.transform("_o", lambda o: F.array_repeat(o["_v"], o["_k"]))).alias("outliers")
     )
     return stats.join(outliers, by, "left").select(

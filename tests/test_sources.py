@@ -3,8 +3,10 @@
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
@@ -129,3 +131,28 @@ def test_workbook_first_sheet(spark):
                            T.StructField("final_sum", T.DoubleType())])
     got = sorted(map(tuple, archives.read_workbooks(spark, root, schema).collect()))
     assert got == [(1, "Анна", 10.5), (2, None, 3.0), (3, None, None)]
+
+
+def test_sheets_and_members_are_read_in_batches(monkeypatch):
+    monkeypatch.setattr(archives, "BATCH_ROWS", 100)
+    book = _tiny_xlsx([["id"], *[[i] for i in range(1000)]])
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    frames = list(archives._decode_workbooks(schema)(iter([pd.DataFrame({"content": [book]})])))
+    assert [len(f) for f in frames] == [100] * 10
+    assert [i for f in frames for i in f["id"]] == list(range(1000))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("a.csv", "req_host,count()\n" + "x.com,1\n" * 250)
+    assert [len(f) for f in archives._csv_members(iter([pd.DataFrame({"content": [buf.getvalue()]})]))] == [100, 100, 50]
+
+
+def test_reading_a_large_sheet_takes_little_memory():
+    def peak(rows):
+        book = _tiny_xlsx([["id", "name"], *[[i, "same"] for i in range(rows)]])
+        tracemalloc.start()
+        assert sum(1 for _ in archives._sheet_rows(book)) == rows + 1
+        used = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return used
+
+    assert peak(20_000) < 1.5 * peak(2_000) + 200_000
