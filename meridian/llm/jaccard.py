@@ -6,12 +6,16 @@ their set sizes set are discarded. Only blocks that can hold a linked pair are m
 
 1. Documents with equal sets form one class, so exact copies cost nothing further.
 2. The hash range is cut into more parts than two linked sets can differ in. Linked sets
-   therefore agree on a whole part; documents that share none of their parts never meet.
-3. Documents meeting at a part gather in a block around its smallest member. A block with
+   therefore agree on whole parts, and the fewer of its parts a set leaves empty, the more of them
+   have to agree.
+3. Only parts that several sets have can agree. A set with fewer of them than a link takes is
+   dropped; the others meet at the rarest of them. So documents that have little more than a
+   notice in common do not meet, however many there are.
+4. Documents meeting at a part gather in a block around its smallest member. A block with
    more n-grams or documents than a task should hold is cut into tiles, and every pair of tiles is
    multiplied in a task of its own.
 
-No link is missed: step 2 is exact for the given similarity, not a sample.
+No link is missed: steps 2 and 3 are exact for the given similarity, not a sample.
 """
 
 from __future__ import annotations
@@ -52,13 +56,14 @@ class Similarity:
             first.append(first[-1] * 100 // self.percent + 1)
         return np.array(first + [first[-1] * 100 // self.percent + 1])
 
-    def parts(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per size class: how many parts its hash range is cut into, and how many of them may stay empty.
+    def parts(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per size class: how many parts its hash range is cut into, how many may stay empty, how many may differ.
 
-        Linked sets of sizes a and b differ in at most (a + b)(1 - s)/(1 + s) members. With
-        that many parts and one more than the empty ones allowed, a non-empty part agrees.
+        Linked sets of sizes a and b differ in at most (a + b)(1 - s)/(1 + s) members, and so in
+        at most that many parts. With one part more, and those that may stay empty, a non-empty
+        part agrees.
         """
-        parts, spare = [], []
+        parts, spare, most = [], [], []
         for k in range(len(first) - 1):
             differ = (100 - self.percent) * 2 * (int(first[k + 1]) - 1) // (100 + self.percent)
             mean, empty = int(first[max(k - 1, 0)]), 0
@@ -67,7 +72,8 @@ class Similarity:
                 empty = round(2 * n * math.exp(-mean / n))
             parts.append(differ + 1 + empty if differ else 1)
             spare.append(empty if differ else 0)
-        return np.array(parts), np.array(spare)
+            most.append(differ)
+        return np.array(parts), np.array(spare), np.array(most)
 
 
 def _id_and(schema: str, docs: DataFrame) -> str:
@@ -106,7 +112,7 @@ def _part_rows(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 if not fresh.any():
                     continue
                 first = like.classes(int(s.size.max()))
-                parts, spare = like.parts(first)
+                parts, spare, differ = like.parts(first)
                 own = np.searchsorted(first, s.size, "right") - 1
                 keep = fresh[s.row]
                 row, gram = s.row[keep], s.gram[keep]
@@ -128,11 +134,10 @@ def _part_rows(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                         empty = np.setdiff1d(np.arange(n[i], dtype=np.uint64), which[at == i])
                         values.append(mix(mix((np.uint64(scheme[i]) << np.uint64(32)) | empty)))
                         owners.append(np.full(len(empty), i))
-                    sets = whole[np.concatenate(owners)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(values).view(np.int64)), pa.array(sets.view(np.int64))],
-                        names=["part", "set_hash"],
-                    )
+                    owner = np.concatenate(owners)
+                    agree = np.maximum(filled - differ[scheme], 1)  # parts that every linked set shares at least
+                    columns = [np.concatenate(values).view(np.int64), whole[owner].view(np.int64), scheme[owner], agree[owner]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["part", "set_hash", "scheme", "agree"])
 
     return run
 
@@ -155,6 +160,45 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["block", "set_hash"])
 
 
+def shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by (part, set): those of parts that at least two sets have, once each."""
+    last, sent = None, False  # the last row so far, and whether it was passed on
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = np.stack([c.to_numpy() for c in batch.columns])
+        rows = rows if last is None else np.hstack([last, rows])
+        rows = rows[:, np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])]
+        same = rows[0, 1:] == rows[0, :-1]
+        shared = np.concatenate([[sent], same]) | np.concatenate([same, [False]])
+        new = shared.copy()
+        new[0] &= not sent
+        last, sent = rows[:, -1:], bool(shared[-1])
+        if new.any():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, new]], names=batch.schema.names)
+
+
+def meeting_places(shared: DataFrame) -> DataFrame:
+    """(block, set_hash) of the sets that may link, from rows (part, set_hash, scheme, agree) of shared parts.
+
+    Linked sets have at least ``agree`` parts in common. With the rarest first, they then have one in
+    common among those that are left when all but one of ``agree`` are taken off the end.
+    """
+    often, _ = small_side(pin(shared.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 2")), max_rows=1_000_000)
+    ranked = shared.join(often, "part", "left").groupBy("set_hash", "scheme").agg(
+        F.max("agree").alias("agree"), F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(2)), "part"))).alias("parts")
+    )
+    first = F.slice("parts", 1, (F.size("parts") - F.col("agree") + 1).cast("int"))
+    met = ranked.where(F.size("parts") >= F.col("agree")).select(F.explode(first).alias("at"), "set_hash")
+    return (
+        met.select("at.part", "set_hash")
+        .repartition("part")
+        .sortWithinPartitions("part", "set_hash")
+        .mapInArrow(meetings, "block long, set_hash long")
+        .distinct()
+    )
+
+
 def _set_rows(like: Similarity) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -303,13 +347,13 @@ def near_copies(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     classes = pin(
         full.groupBy("set_hash", "set_check").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"))
     )
-    parts = docs.select("text").mapInArrow(_part_rows(like), "part long, set_hash long")
-    met = pin(
+    parts = docs.select("text").mapInArrow(_part_rows(like), "part long, set_hash long, scheme long, agree long")
+    shared = (
         parts.repartition("part")
         .sortWithinPartitions("part", "set_hash")
-        .mapInArrow(meetings, "block long, set_hash long")
-        .distinct()
+        .mapInArrow(shared_parts, "part long, set_hash long, scheme long, agree long")
     )
+    met = pin(meeting_places(pin(shared)))
     members = met.unionByName(met.select("block", F.col("block").alias("set_hash")).distinct())
     members = pin(members.join(classes, "set_hash").select("block", F.col("first_id").alias("node"), F.col("n_shingles").alias("size")))
     wanted, _ = small_side(members.select(F.col("node").alias("doc_id")).distinct())
