@@ -184,7 +184,10 @@ def category_site_counts(consensus_rows: DataFrame) -> DataFrame:
 
 
 def spread_array(df: DataFrame, column: str, prefix: str) -> DataFrame:
-    """Array column to numbered columns ``prefix1..prefixN``, null padded; N is the longest array."""
+    """Array column to numbered columns ``prefix1..prefixN``, null padded; N is the longest array.
+
+    Meant for short lists such as the category codes of a host. Null and empty arrays give nulls.
+    """
     width = int(df.agg(F.max(F.size(column))).first()[0] or 0)
     return df.select(
         *[c for c in df.columns if c != column],

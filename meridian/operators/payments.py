@@ -59,9 +59,10 @@ def classify_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) ->
     return df.withColumn("reason", reason)
 
 
-def _cleaned(classified: DataFrame, rates: Mapping[str, float]) -> DataFrame:
+def cleaned(classified: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> DataFrame:
+    """The kept rows of :func:`classify_payments` as clean payments."""
     day = F.to_date(F.col("_ts"))
-    return classified.select(
+    return classified.where(F.col("reason") == "kept").select(
         "id", "order_id",
         F.coalesce(F.col("customer"), F.lit(UNKNOWN_CUSTOMER)).alias("customer"),
         day.alias("day"), week_start(day).alias("week"), month_start(day).alias("month"), F.year(day).alias("year"),
@@ -76,7 +77,7 @@ def clean_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> Da
 
     Repeated rows are kept: they are payments as exported and count downstream.
     """
-    return _cleaned(classify_payments(raw, rates).where(F.col("reason") == "kept"), rates)
+    return cleaned(classify_payments(raw, rates), rates)
 
 
 def rejected_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> DataFrame:
@@ -86,7 +87,11 @@ def rejected_payments(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) ->
 
 def cleaning_summary(raw: DataFrame, rates: Mapping[str, float] = RUB_RATES) -> DataFrame:
     """Rows per keep/reject reason; every input row has exactly one reason."""
-    return classify_payments(raw, rates).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    return rows_by_reason(classify_payments(raw, rates))
+
+
+def rows_by_reason(classified: DataFrame) -> DataFrame:
+    return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def payment_kpis(clean: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.catalog import table
-from meridian.functions.hosts import normalize_host
 from meridian.operators import hosts, labels, traffic
 from meridian.operators.reshape import concat_non_null, rules_by_category
 from meridian.session import output_dir
@@ -197,11 +196,6 @@ def approx_heavy_hosts(spark: SparkSession, base: str) -> DataFrame:
     return traffic.heavy_hosts(table(spark, base, "proxy_log"))
 
 
-def normalized_log(spark: SparkSession, base: str) -> DataFrame:
-    """The proxy log with its normalised host column."""
-    return table(spark, base, "proxy_log").withColumn("host", normalize_host("req_host"))
-
-
 def label_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Model-label rows of hosts labelled inconsistently, held out of the label merge."""
     return merged_labels(spark, base)[1]

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from meridian.catalog import table
 from meridian.functions.calendar import parse_timestamp
 from meridian.operators import cohorts, engagement, payments, profile, rfm
-from meridian.operators.positions import exact_quantiles
 from meridian.operators.reshape import group_bounds
 from meridian.operators.segment_moves import segment_moves
 from meridian.session import output_dir
@@ -198,32 +197,27 @@ def distinct_count(spark: SparkSession, base: str) -> DataFrame:
 def payment_dashboard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Whole payment job: clean once, publish every report table, return the cleaning summary.
 
-    The clean table is written first and all reports read it back, so the raw export
-    is parsed once and the report plans start from a short lineage. Rejected rows are
-    stored with their reason. The run becomes visible only when every table is written.
+    The parsed export is written first, by reason, and everything else reads it back or the clean
+    table made from it, so the raw export is parsed once. Rejected rows are stored with their
+    reason. The run becomes visible only when every table is written.
     """
     out = out or output_dir(spark, "payment_dashboard")
     raw = raw_payments(spark, base)
     run = TableSet(spark, out)
-    classified = payments.classify_payments(raw)
+    classified = run.write("classified_payments", payments.classify_payments(raw), partition_by=["reason"])
     run.write("rejected_payments", classified.where(F.col("reason") != "kept").select(*raw.columns, "reason"))
-    kept = run.write("clean_payments", payments.clean_payments(raw))
+    kept = run.write("clean_payments", payments.cleaned(classified))
     report = run.write("activity_cohorts", cohorts.activity_cohorts(kept))
     _write_cohort_matrices(run, report)
     run.write("payment_kpis", payments.payment_kpis(kept))
     run.write("monthly_trend", engagement.monthly_trend(kept))
     run.write("rfm_segments", rfm.rfm_segments(kept))
     run.write("active_users", engagement.active_users(kept))
-    summary = run.write("cleaning_summary", payments.cleaning_summary(raw))
+    summary = run.write("cleaning_summary", payments.rows_by_reason(classified))
     run.commit()
     return summary
 
 
-def payment_quantiles_exact(spark: SparkSession, base: str) -> DataFrame:
-    """Exact counterpart of :func:`approx_payment_quantiles`, for checking its error."""
-    return exact_quantiles(clean(spark, base), "final_sum", [0.1, 0.25, 0.5, 0.75, 0.9], by=["month"])
-
-
 def rejected_payments(spark: SparkSession, base: str) -> DataFrame:
     """Raw payment rows that cleaning drops, each with the first rule that dropped it."""
     return payments.rejected_payments(raw_payments(spark, base))
