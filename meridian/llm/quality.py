@@ -41,12 +41,17 @@ def half_of(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
+def _place(half: Column, bucket: Column) -> Column:
+    """One number for half and bucket: a join on it needs a fraction of the memory of one on both."""
+    return 2 * bucket + half
+
+
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The log ratio trusted / raw of hash buckets, for each half by the counts of the other: (half, bucket, weight).
+    """The log ratio trusted / raw of hash buckets, for each half by the counts of the other: (place, weight).
 
     ``docs`` has (doc_id, text), ``trusted`` the ids of documents known to be good. The
     counts cover all documents. Without trusted documents every ratio is 0. There are at most
-    2 x ``BUCKETS`` rows; a bucket that the other half lacks has none and is neutral.
+    2 x ``BUCKETS`` rows, at the ``place`` of half and bucket; one that the other half lacks is neutral.
     """
     known = pin(trusted.select("doc_id").where(F.col("doc_id").isNotNull()).distinct())
     known, _ = small_side(known.withColumn("_good", F.lit(1)), max_rows=TRUSTED_IDS)
@@ -59,7 +64,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     totals = counts.groupBy("_half").agg((F.sum("good") / F.sum("raw")).alias("share"))
     # Compared with the count expected if trusted text were like the rest; one added to both keeps rare grams neutral.
     ratio = F.log((F.col("good") + 1) / (F.col("raw") * F.col("share") + 1))
-    return counts.join(F.broadcast(totals), "_half").select((1 - F.col("_half")).alias("half"), "bucket", ratio.alias("weight"))
+    return counts.join(F.broadcast(totals), "_half").select(_place(1 - F.col("_half"), F.col("bucket")).alias("place"), ratio.alias("weight"))
 
 
 def repeated_words(words: Column) -> Column:
@@ -120,7 +125,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     per_gram = grams(counted.withColumn("_words", one)).select("*", F.posexplode("_buckets").alias("_order", "bucket"))
     first = (F.col("_order") == 0) & F.col("_word").isNotNull()
     judged = (
-        per_gram.join(F.broadcast(weights), ["half", "bucket"], "left")  # at most 2 x BUCKETS rows
+        per_gram.withColumn("place", _place(F.col("half"), F.col("bucket")))
+        .join(F.broadcast(weights), "place", "left")  # at most 2 x BUCKETS rows
         .groupBy("doc_id", "_row", "n_symbols", "n_dup_lines", "n_repeat_words")
         .agg(
             F.count_if(first).alias("n_words"),
