@@ -209,7 +209,8 @@ def merkle_proofs(leaves: DataFrame) -> DataFrame:
         F.col("leaf").alias("digest"),
         "found",
     )
-    rounds, subroots = _fold(_numbered(named, ["doc_id", "digest"]))
+    # Dealing by range takes a look at the keys first, so the rows are digested once and stored.
+    rounds, subroots = _fold(_numbered(pin(named), ["doc_id", "digest"]))
     sources = _numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("label"), "digest"), ["label"])
     upper, root = _fold(sources)
 
