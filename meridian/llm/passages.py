@@ -154,9 +154,13 @@ def _paragraph_grams(data: np.ndarray, offsets: np.ndarray):
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sent: set[int] = set()  # paragraphs already described by this task: copies add nothing
     for batch in batches:
         for _, _, data, offsets in text_slices(batch.column(0)):
             content, grams, low, high = _paragraph_grams(data, offsets)
+            fresh = np.array([c not in sent for c in content.tolist()], bool)
+            content, low, high = content[fresh], low[fresh], high[fresh]
+            sent.update(content.tolist())
             if not len(content):
                 continue
             edges = np.stack([low, high], 1).ravel()
