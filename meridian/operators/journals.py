@@ -53,6 +53,35 @@ def top_areas(medians: DataFrame, n: int = 10, by: Sequence[str] = ()) -> DataFr
     return ranked.where(F.col("rank") <= n).select(*by, "area", "rank", "median")
 
 
+def share_changes(prepared: DataFrame) -> DataFrame:
+    """Per year and area: the median share of women authors, its change on the year before, and where it comes from.
+
+    ``own_change`` is the median change of the journals listed in both years; ``stayed``,
+    ``joined`` and ``gone`` count journals in both years, only in this and only in the year
+    before. A year before that has no journals of the area gives null changes.
+    """
+    ensure_checkpoint_dir(prepared.sparkSession)
+    # A journal's copies and repeated areas count once.
+    listed = prepared.groupBy("area", "sourceid", "year").agg(F.max("female_pct").alias("share"))
+    own = Window.partitionBy("area", "sourceid").orderBy("year")
+    followed = F.lag("year").over(own) == F.col("year") - 1
+    listed = listed.withColumn("own_change", F.when(followed, F.col("share") - F.lag("share").over(own))).checkpoint()
+    medians = quantile_columns(listed, "share", {"median": 0.5}, by=["year", "area"])
+    changes = quantile_columns(listed, "own_change", {"own_change": 0.5}, by=["year", "area"]).withColumnRenamed("n", "stayed")
+    # One row per area and year from here on.
+    figures = medians.join(changes, ["year", "area"], "left").withColumn("stayed", F.coalesce("stayed", F.lit(0)))
+    years = Window.partitionBy("area").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    return figures.select(
+        "year", "area", F.col("n").alias("journals"), "median",
+        F.when(follows, F.round(F.col("median") - F.lag("median").over(years), 4)).alias("change"),
+        "stayed",
+        (F.col("n") - F.col("stayed")).alias("joined"),
+        F.coalesce(F.when(follows, F.lag("n").over(years) - F.col("stayed")), F.lit(0)).alias("gone"),
+        F.round("own_change", 4).alias("own_change"),
+    )
+
+
 def box_stats(values: DataFrame, by: Sequence[str], value: str = "female_pct") -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR, never inside the box) and outliers.
 

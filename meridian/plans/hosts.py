@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.catalog import table
-from meridian.operators import hosts, labels, traffic
+from meridian.operators import hosts, labels, source_trust, traffic
 from meridian.operators.reshape import concat_non_null, rules_by_category
 from meridian.session import output_dir
 from meridian.sources.tables import TableSet
@@ -122,6 +122,17 @@ def agreement_matrix(spark: SparkSession, base: str) -> DataFrame:
     return labels.agreement_matrix(rows.select("*", labels.consensus_columns()[0]))
 
 
+def source_reliability(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Weigh the label sources by their agreement; publish each host's label with the greatest total weight."""
+    run = TableSet(spark, out or output_dir(spark, "source_reliability"))
+    labelled = run.write("source_labels", source_trust.source_labels(merged(spark, base)))
+    found = run.write("source_reliability", source_trust.source_reliability(labelled))
+    weights = {r.source: r.weight for r in found.collect()}  # one row per source
+    run.write("host_labels", source_trust.trusted_labels(labelled, weights))
+    run.commit()
+    return found
+
+
 def category_site_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hosts per consensus category and how many of them were decided by vote."""
     return labels.category_site_counts(consensus_label(spark, base))

@@ -21,6 +21,11 @@ def area_median(spark: SparkSession, base: str) -> DataFrame:
     return journals.area_medians(journals_prepare(spark, base))
 
 
+def journal_share_change(spark: SparkSession, base: str) -> DataFrame:
+    """Whether an area's share of women authors moved because its journals changed or because others are listed."""
+    return journals.share_changes(journals_prepare(spark, base))
+
+
 def top_areas_by_median(spark: SparkSession, base: str, year: int = 2024, n: int = 10) -> DataFrame:
     """The ``n`` subject areas with the highest median share in ``year``, ranked."""
     prepared = journals_prepare(spark, base).where(F.col("year") == year)

@@ -15,6 +15,19 @@ JOURNALS_PREPARE_SQL = f"WITH {PREPARED_CTE} SELECT * FROM prepared"
 AREA_MEDIAN_SQL = f"""WITH {PREPARED_CTE}
 SELECT year, area, count(*) AS journals, quantile_cont(female_pct, 0.5) AS median FROM prepared GROUP BY year, area"""
 
+JOURNAL_SHARE_CHANGE_SQL = f"""WITH {PREPARED_CTE},
+listed AS (SELECT DISTINCT sourceid, year, area, female_pct FROM prepared),
+now AS (SELECT year, area, count(*) AS journals, quantile_cont(female_pct, 0.5) AS median FROM listed GROUP BY year, area),
+both_years AS (
+  SELECT a.year, a.area, count(*) AS stayed, quantile_cont(a.female_pct - b.female_pct, 0.5) AS own_change
+  FROM listed a JOIN listed b ON a.sourceid = b.sourceid AND a.area = b.area AND a.year = b.year + 1
+  GROUP BY a.year, a.area)
+SELECT n.year, n.area, n.journals, n.median, round(n.median - p.median, 4) AS change, coalesce(s.stayed, 0) AS stayed,
+  n.journals - coalesce(s.stayed, 0) AS joined, coalesce(p.journals, 0) - coalesce(s.stayed, 0) AS gone,
+  round(s.own_change, 4) AS own_change
+FROM now n LEFT JOIN now p ON p.area = n.area AND p.year = n.year - 1
+LEFT JOIN both_years s ON s.area = n.area AND s.year = n.year"""
+
 TOP_AREAS_CTE = PREPARED_CTE + """,
 medians AS (SELECT year, area, quantile_cont(female_pct, 0.5) AS median FROM prepared GROUP BY year, area),
 top AS (

@@ -22,6 +22,24 @@ clean AS (
 
 PAYMENTS_CLEAN_SQL = f"WITH {CLEAN_PAYMENTS_CTE} SELECT * FROM clean"
 
+ORDER_RECOVERY_SQL = f"""WITH {CLEAN_PAYMENTS_CTE},
+attempt AS (
+  SELECT DISTINCT order_id, id, ts, coalesce(st = 'Completed', false) AS ok,
+    final_sum * CASE operation_currency WHEN 'USD' THEN 96.7821::DOUBLE WHEN 'EUR' THEN 100.4991::DOUBLE
+                                        WHEN 'BYN' THEN 28.6227::DOUBLE ELSE 1.0::DOUBLE END AS amount
+  FROM p_parsed WHERE order_id IS NOT NULL AND type IS DISTINCT FROM 'Возврат' AND ts IS NOT NULL),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, id) AS no,
+    row_number() OVER (PARTITION BY order_id ORDER BY NOT ok, ts, id) AS first_ok,
+    row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, id DESC) AS from_last
+  FROM attempt)
+SELECT f.order_id, (SELECT count(*) FROM attempt a WHERE a.order_id = f.order_id) AS attempts, f.ts AS first_at,
+  CASE WHEN f.ok THEN 'paid' WHEN s.ok THEN 'recovered' ELSE 'unpaid' END AS outcome,
+  CASE WHEN s.ok THEN s.ts END AS paid_at, CASE WHEN s.ok THEN s.amount ELSE l.amount END AS amount_rub
+FROM placed f JOIN placed s ON s.order_id = f.order_id AND s.first_ok = 1
+JOIN placed l ON l.order_id = f.order_id AND l.from_last = 1
+WHERE f.no = 1"""
+
 PAYMENT_KPIS_SQL = f"""WITH {CLEAN_PAYMENTS_CTE}
 SELECT count(DISTINCT customer) AS customers,
   count(DISTINCT CASE WHEN type = 'Оплата' THEN customer END) AS paying_customers,

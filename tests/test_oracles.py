@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 
 CASES = {
     "payments_clean": (payments.payments_clean, payments_sql.PAYMENTS_CLEAN_SQL),
+    "order_recovery": (payments.order_recovery, payments_sql.ORDER_RECOVERY_SQL),
     "payment_kpis": (payments.payment_kpis, payments_sql.PAYMENT_KPIS_SQL),
     "cohort_retention": (payments.cohort_retention, payments_sql.COHORT_RETENTION_SQL),
     "activity_cohort_report": (payments.activity_cohort_report, payments_sql.ACTIVITY_COHORT_REPORT_SQL),
@@ -36,6 +37,7 @@ CASES = {
     "keyword_others_share": (hosts.keyword_others_share, hosts_sql.KEYWORD_OTHERS_SHARE_SQL),
     "journals_prepare": (journals.journals_prepare, journals_sql.JOURNALS_PREPARE_SQL),
     "area_median": (journals.area_median, journals_sql.AREA_MEDIAN_SQL),
+    "journal_share_change": (journals.journal_share_change, journals_sql.JOURNAL_SHARE_CHANGE_SQL),
     "top_areas_by_median": (journals.top_areas_by_median, journals_sql.TOP_AREAS_BY_MEDIAN_SQL),
     "box_stats_top_areas": (journals.box_stats_top_areas, journals_sql.BOX_STATS_TOP_AREAS_SQL),
     "box_stats_drilldown": (journals.box_stats_drilldown, journals_sql.BOX_STATS_DRILLDOWN_SQL),
@@ -60,7 +62,8 @@ def test_sorted_rows_in_order(spark, sf001, con):
 
 @pytest.mark.parametrize("name", ["payments_clean", "lifetime_cohort_report", "rfm_segmentation", "head_hosts",
                                   "host_visit_rollup", "approx_daily_user_hosts", "group_total",
-                                  "keyword_labels", "box_stats_top_areas"])
+                                  "keyword_labels", "box_stats_top_areas", "order_recovery",
+                                  "journal_share_change"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
