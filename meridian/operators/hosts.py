@@ -125,14 +125,13 @@ def host_rules(labelled: DataFrame) -> DataFrame:
     )
 
 
-def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Smallest matching rule category for each distinct host (hosts without a match are absent).
+def matching_rules(hosts: DataFrame, keyed_rules: DataFrame) -> DataFrame:
+    """``keyed_rules`` (one row per rule_domain and exact) that match each distinct host, with the ``host``.
 
     Matching is an equi-join: a host is looked up under itself (exact rules) and under
     each of its dot-suffixes of two labels or more (domain rules), and a domain match is
     kept only when the labels before the domain are well formed. No pattern is evaluated per (host, rule) pair.
     """
-    keyed_rules = rules.groupBy("rule_domain", "exact").agg(F.min("category").alias("category"))
     labels = F.split(F.col("host"), r"\.")
     n = F.size(labels)
     suffixes = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, n - i + 1), "."))
@@ -147,7 +146,13 @@ def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     ok = (F.col("host") == F.col("rule_domain")) | (
         ~F.col("exact") & subdomain_prefix_ok(F.col("host"), F.col("rule_domain"))
     )
-    return matched.where(ok).groupBy("host").agg(F.min("category").alias("category"))
+    return matched.where(ok)
+
+
+def host_categories(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Smallest matching rule category for each distinct host (hosts without a match are absent)."""
+    keyed_rules = rules.groupBy("rule_domain", "exact").agg(F.min("category").alias("category"))
+    return matching_rules(hosts, keyed_rules).groupBy("host").agg(F.min("category").alias("category"))
 
 
 def with_categories(rows: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.catalog import table
-from meridian.operators import hosts, labels, source_trust, traffic
+from meridian.operators import backtest, hosts, labels, source_trust, traffic
 from meridian.operators.reshape import concat_non_null, rules_by_category
 from meridian.session import output_dir
 from meridian.sources.tables import TableSet
@@ -116,6 +116,11 @@ def learn_host_rules(spark: SparkSession, base: str, out: str | None = None) ->
     return rules
 
 
+def host_rules_backtest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """How well the learned rules give back the categories of labelled hosts, and of hosts they have never seen."""
+    return backtest.rules_backtest(learn_host_rules(spark, base, out), table(spark, base, "proxy_log"))
+
+
 def agreement_matrix(spark: SparkSession, base: str) -> DataFrame:
     """For each ordered pair of label sources, the hosts on which both give the same label."""
     rows = merged(spark, base)

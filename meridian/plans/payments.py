@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from meridian.catalog import table
 from meridian.functions.calendar import parse_timestamp
-from meridian.operators import cohorts, engagement, orders, payments, profile, rfm
+from meridian.operators import cohorts, engagement, forecast, orders, payments, profile, rfm
 from meridian.operators.reshape import group_bounds
 from meridian.operators.segment_moves import segment_moves
 from meridian.session import output_dir
@@ -78,6 +78,11 @@ def payment_kpis(spark: SparkSession, base: str) -> DataFrame:
     return payments.payment_kpis(clean(spark, base))
 
 
+def cohort_ltv_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Every cohort's revenue per customer up to the oldest cohort's age, forecast from how earlier cohorts grew."""
+    return forecast.revenue_forecast(activity_cohort_report(spark, base))
+
+
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Monthly activity retention per cohort and age."""
     return cohorts.cohort_retention(clean(spark, base))

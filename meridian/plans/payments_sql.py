@@ -75,6 +75,27 @@ report AS (
 
 ACTIVITY_COHORT_REPORT_SQL = f"WITH {ACTIVITY_CTE} SELECT * FROM report"
 
+COHORT_LTV_FORECAST_SQL = f"""WITH RECURSIVE {ACTIVITY_CTE},
+spans AS (
+  SELECT cohort, any_value(cohort_size) AS size,
+    (SELECT max(year(cohort) * 12 + month(cohort) + age) FROM report) - year(cohort) * 12 - month(cohort) AS seen
+  FROM report GROUP BY cohort),
+known AS (
+  SELECT s.cohort, s.size, s.seen, CAST(a.age AS INTEGER) AS age,
+    (SELECT arg_max(r.running_revenue, r.age) FROM report r WHERE r.cohort = s.cohort AND r.age <= a.age) AS revenue
+  FROM spans s, LATERAL (SELECT unnest(range(s.seen + 1)) AS age) a),
+growth AS (
+  SELECT b.age, CASE WHEN sum(CAST(a.revenue AS DECIMAL(38,12))) > 0
+    THEN CAST(sum(CAST(b.revenue AS DECIMAL(38,12))) AS DOUBLE) / CAST(sum(CAST(a.revenue AS DECIMAL(38,12))) AS DOUBLE)
+    ELSE 1 END AS rate
+  FROM known a JOIN known b ON a.cohort = b.cohort AND b.age = a.age + 1 GROUP BY b.age),
+ahead AS (
+  SELECT cohort, size, age, revenue, false AS forecast FROM known WHERE age = seen
+  UNION ALL
+  SELECT f.cohort, f.size, g.age, f.revenue * g.rate, true FROM ahead f JOIN growth g ON g.age = f.age + 1)
+SELECT cohort, age, revenue, forecast, revenue / size AS ltv
+FROM (SELECT cohort, size, age, revenue, false AS forecast FROM known WHERE age < seen UNION ALL SELECT * FROM ahead)"""
+
 COHORT_RETENTION_SQL = f"WITH {ACTIVITY_CTE} SELECT cohort, age, customers, cohort_size, retention FROM report"
 
 VALIDATED_JOIN_SQL = f"WITH {ACTIVITY_CTE} SELECT cohort, age, customers, cohort_size FROM report"

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meridian.operators.joins import small_side
+from meridian.session import ensure_checkpoint_dir
 
 # Unquoted empty fields are replaced by this marker while parsing and then read as null, so a
 # quoted empty field ("") can stay an empty string. It never appears in the files themselves.
@@ -98,15 +100,16 @@ def read_yearly_journals(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return df.select("sourceid", "year", "title", "female_pct", "areas", "sjr_best_quartile")
 
 
-def _widest_header(spark: SparkSession, root: str, glob: str) -> int:
-    """Most columns that the first line of any matching file names."""
+def _header_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """(file, line): the first line with text of every matching file, written once."""
     lines = (
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("id"), "value")
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("id"), "value")
     )
-    first = lines.groupBy("file").agg(F.min_by(F.size(F.split("value", ",")), "id").alias("n"))
-    return first.agg(F.max("n")).first()[0] or 1
+    ensure_checkpoint_dir(spark)
+    first = lines.groupBy("_file").agg(F.min_by("value", "id").alias("line"))
+    return first.select("_file", F.ltrim("line", F.lit("\ufeff")).alias("line")).checkpoint()
 
 
 def read_csv_by_header(
@@ -122,38 +125,31 @@ def read_csv_by_header(
 ) -> DataFrame:
     """Read a folder tree of headed CSVs whose headers differ in order, binding columns by name.
 
-    One scan reads every matching file positionally. The first line of each file (its
-    header, found at block offset 0) is collected per file into a small name->position
-    table, joined back by file, and used to pick each required column. Files lacking a
-    required column are skipped, or read with nulls there if ``fill_absent`` is set.
+    The header, one line, of each file goes into a small name->position table. One scan then
+    reads all files positionally and picks each required column by its file's header. Files
+    lacking a required column are skipped, or read with nulls there if ``fill_absent`` is set.
     ``path_column`` holds the file path relative to ``root``.
     """
     rename = dict(rename or {})
     types = dict(types or {})
     glob = f"{name_prefix}*{name_suffix}"
-    max_columns = _widest_header(spark, root, glob)
+    lines = _header_lines(spark, root, glob)
+    max_columns = lines.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-
-    def scan(header: bool) -> DataFrame:
-        """All lines of all files, or with ``header`` those after each file's first."""
-        return (
-            spark.read.option("header", header).option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-            .schema(schema).csv(root)
-            .withColumn("_file", F.col("_metadata.file_path"))
-        )
-
     cells = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
     # An unnamed header cell (such as an exported row index) reads as null; name it ''.
     names = F.transform(cells, lambda x: F.coalesce(x, F.lit("")))
-    headers = (
-        scan(header=False)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .groupBy("_file")
-        .agg(F.min_by(names, F.col("_id")).alias("_names"))
+    parsed = F.from_csv("line", schema.simpleString()[len("struct<"):-1].replace(":", " "), {"quote": '"', "escape": '"'})
+    headers = lines.select("_file", parsed.alias("_h")).select("_file", "_h.*").select("_file", names.alias("_names"))
+    headers, _ = small_side(headers)
+    rows = (
+        spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+        .option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+        .schema(schema).csv(root)
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .join(headers, "_file")
     )
     positions = {c: F.array_position(F.col("_names"), F.lit(c)) for c in required}
-    rows = scan(header=True).join(headers, "_file")
     if not fill_absent:
         rows = rows.where(reduce(and_, [p > 0 for p in positions.values()]))
     root_uri = root.rstrip("/")

@@ -1,24 +1,29 @@
-"""Streaming ingest and hourly category counts for the proxy log.
+"""Streaming ingest, hourly category counts and risk alerts for the proxy log.
 
-The log arrives as files in ingest order. Repeated deliveries are exact copies
-(same ``ingest_ts``), so de-duplication keys on every column with a watermark on
-``ingest_ts``: its state holds only the last watermark delay of arrivals, whatever
-the gap between request time and arrival.
+The log arrives as files. Repeated deliveries are exact copies (same ``ingest_ts``), so
+de-duplication keys on every column. Its watermark follows the time at which files land:
+the state holds only the last watermark delay of files, and a file that holds old requests
+is never too late.
 
-Both jobs restart from their checkpoint without losing or repeating rows: the
-ingest uses the exactly-once Parquet file sink; the hourly counts write each
+All jobs restart from their checkpoint without losing or repeating rows: the ingest and
+the risk alerts use the exactly-once Parquet file sink; the hourly counts write each
 micro-batch's partial counts under its batch id, replacing that batch's output
 on a retry, and readers sum the partials.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meridian.functions.hosts import normalize_host
 from meridian.operators.hosts import classify_requests
+from meridian.operators.joins import small_side
 
 PROXY_SCHEMA = T.StructType([
     T.StructField("ts_millis", T.TimestampNTZType()),
@@ -40,24 +45,18 @@ INGEST_COLUMNS = [
 
 
 def proxy_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
-    """The landing folder as a stream, oldest files first."""
+    """The landing folder as a stream, oldest files first, with the time ``landed`` of each row's file."""
     return (
         spark.readStream.schema(PROXY_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
+        .withColumn("landed", F.col("_metadata.file_modification_time"))
     )
 
 
 def distinct_deliveries(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries (rows equal in every column) with bounded state."""
-    cols = [f.name for f in PROXY_SCHEMA.fields]
-    # Watermarks need a zoned timestamp; the copy is a function of ingest_ts, so keying on it changes nothing.
-    return (
-        stream.withColumn("_arrived", F.col("ingest_ts").cast("timestamp"))
-        .withWatermark("_arrived", delay)
-        .dropDuplicates([*cols, "_arrived"])
-        .drop("_arrived")
-    )
+    """Drop repeated deliveries (rows equal in every column) whose files land within ``delay`` of each other."""
+    return stream.withWatermark("landed", delay).dropDuplicatesWithinWatermark(PROXY_SCHEMA.fieldNames()).drop("landed")
 
 
 def ingest(spark: SparkSession, landing: str, table_dir: str, checkpoint: str, files_per_batch: int = 4):
@@ -141,3 +140,56 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).groupBy("hour", "category").agg(
         F.sum("requests").cast("long").alias("requests"), F.sum("bytes").cast("long").alias("bytes")
     )
+
+
+ALERT_SCHEMA = "cn string, host string, alerted_at timestamp_ntz, requested_at timestamp_ntz, score double"
+
+
+def _first_visit(key: tuple[str, str], visits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest arrival of a user's requests to a risky host, once; the state remembers only that it was raised."""
+    firsts = [rows.sort_values(["ingest_ts", "ts_millis"]).head(1) for rows in visits if len(rows)]
+    if state.exists or not firsts:
+        return
+    state.update((True,))
+    first = pd.concat(firsts).sort_values(["ingest_ts", "ts_millis"]).iloc[0]
+    yield pd.DataFrame({
+        "cn": [key[0]], "host": [key[1]], "alerted_at": [first["ingest_ts"]], "requested_at": [first["ts_millis"]],
+        "score": [first["threat_score"]],
+    })
+
+
+def risk_alerts(
+    spark: SparkSession,
+    landing: str,
+    scores: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    min_score: float = 7,
+    files_per_batch: int = 4,
+):
+    """Raise one alert when a user first reaches a host whose ``threat_score`` is at least ``min_score``.
+
+    ``scores`` has one row per host. An alert is written with the batch in which its request
+    arrives, and never changed or repeated afterwards, however late other requests come.
+    Only requests to risky hosts reach the state, which has one entry per user and such host.
+    """
+    risky, _ = small_side(scores.where(F.col("threat_score") >= min_score).select("host", "threat_score"), max_rows=1_000_000)
+    visits = (
+        proxy_stream(spark, landing, files_per_batch)
+        .where(F.col("cn").isNotNull())
+        .select("cn", normalize_host("req_host").alias("host"), "ingest_ts", "ts_millis")
+        .join(risky, "host")
+    )
+    alerts = visits.groupBy("cn", "host").applyInPandasWithState(
+        _first_visit, ALERT_SCHEMA, "raised boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    query = (
+        alerts.writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query

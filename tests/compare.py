@@ -35,21 +35,21 @@ def _norm(v, digits=9):
     return v
 
 
-def rows_of_spark(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+def rows_of_spark(df, digits=9):
+    return [tuple(_norm(v, digits) for v in r) for r in df.collect()]
 
 
-def rows_of_duck(con, sql):
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+def rows_of_duck(con, sql, digits=9):
+    return [tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()]
 
 
 def _key(r):
     return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r)
 
 
-def assert_same(df, con, sql, ordered=False):
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
+def assert_same(df, con, sql, ordered=False, digits=9):
+    got = rows_of_spark(df, digits)
+    want = rows_of_duck(con, sql, digits)
     if not ordered:
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)

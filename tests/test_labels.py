@@ -55,6 +55,31 @@ def test_merge_consensus_rules_and_classification(spark, base, tables):
         assert r.category == B.classify(r.host, rules)
 
 
+def test_backtest_judges_each_host_by_the_others(spark, base, tables):
+    rules = [tuple(r) for r in hosts.host_rules(spark, base).collect()]
+    by_domain = {}
+    for rule in rules:
+        by_domain.setdefault(rule[1], []).append(rule)
+
+    def given(host, without=None):
+        parts = host.split(".")
+        near = [r for i in range(len(parts)) for r in by_domain.get(".".join(parts[i:]), []) if r[0] != without]
+        found = B.classify(host, near)
+        return None if found == "other" and "other" not in {r[3] for r in near} else found
+
+    visits = tables["proxy_log"]["req_host"].map(B.norm_host).value_counts()
+    want = {c: [0] * 7 for *_, c in rules}
+    for host, _, _, category in rules:
+        assigned, unseen, requests = given(host), given(host, without=host), int(visits.get(host, 0))
+        if assigned is not None:
+            want[assigned][1] += 1
+        recalled = assigned == category
+        for i, n in enumerate([1, 0, recalled, unseen == category, unseen is None, requests, requests * recalled]):
+            want[category][i] += n
+    got = {r.category: list(r)[1:] for r in hosts.host_rules_backtest(spark, base).collect()}
+    assert got == want
+
+
 def test_agreement_matrix_is_symmetric(spark, base):
     m = {(r.source_a, r.source_b): r.matches for r in hosts.agreement_matrix(spark, base).collect()}
     assert len(m) == 15 * 15

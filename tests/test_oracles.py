@@ -69,6 +69,13 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_revenue_forecast_matches_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    # A forecast is a long product, whose last digits depend on how sums turn into doubles.
+    assert_same(payments.cohort_ltv_forecast(spark, base), duck(base), payments_sql.COHORT_LTV_FORECAST_SQL, digits=6)
+
+
 def test_label_quarantine_holds_only_conflicts(spark, sf001):
     q = hosts.label_quarantine(spark, sf001)
     per_host = {r.host: r["count"] for r in q.groupBy("host").count().collect()}

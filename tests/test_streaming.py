@@ -96,3 +96,48 @@ def test_hourly_counts_match_brute_force_across_restart(spark):
         expected[key] = (n + 1, b + tx + rx)
     got = {(r.hour, r.category): (r.requests, r.bytes) for r in proxy.read_hourly_counts(spark, out).collect()}
     assert got == expected
+
+
+def _land(spark, work, landing, k, rows):
+    """Write ``rows`` as one more file of the landing folder."""
+    staged = os.path.join(work, f"staged-{k}")
+    spark.createDataFrame(rows, proxy.PROXY_SCHEMA).coalesce(1).write.parquet(staged)
+    for name in os.listdir(staged):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(staged, name), os.path.join(landing, f"{k}-{name}"))
+
+
+def _request(user, host, asked, arrived):
+    # Made-up requests; times are minutes of one day.
+    day = dt.datetime(2024, 8, 1)
+    return (day + dt.timedelta(minutes=asked), user, "10.0.0.1", 8080, "https", None, host, 1, 1, day + dt.timedelta(minutes=arrived))
+
+
+def test_files_that_land_late_are_kept(spark):
+    work = tempfile.mkdtemp(prefix="run-late-", dir="/tmp")
+    landing, table, ckpt = (os.path.join(work, p) for p in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    new, old = [_request("u", "a.com", t, t) for t in (1000, 1001)], [_request("u", "a.com", t, t) for t in (1, 1, 2)]
+    for k, rows in enumerate([new, new, old]):  # the last file is 16 hours behind, the second a copy
+        _land(spark, work, landing, k, rows)
+        proxy.ingest(spark, landing, table, ckpt)
+    found = proxy.read_ingested(spark, table)
+    assert sorted(r.ingest_ts for r in found.collect()) == sorted({r[-1] for r in new + old})
+
+
+def test_one_alert_per_user_and_risky_host(spark):
+    work = tempfile.mkdtemp(prefix="run-alerts-", dir="/tmp")
+    landing, out, ckpt = (os.path.join(work, p) for p in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    scores = spark.createDataFrame([("bad.com", 7.0), ("worse.com", 9.5), ("fine.com", 6.9)], "host string, threat_score double")
+    first = [_request("a", "BAD.com.", 5, 20), _request("a", "bad.com:443", 3, 20), _request("a", "bad.com", 1, 21),
+             _request("b", "fine.com", 1, 2), _request(None, "bad.com", 1, 2), _request("c", None, 1, 2)]
+    later = [first[0], _request("a", "bad.com", 0, 30), _request("a", "worse.com", 29, 31), _request("b", "bad.com", 2, 32)]
+    for k, rows in enumerate([first, later]):
+        _land(spark, work, landing, k, rows)
+        proxy.risk_alerts(spark, landing, scores, out, ckpt)  # the second run restarts from the checkpoint
+    day = dt.datetime(2024, 8, 1)
+    found = {(r.cn, r.host, (r.alerted_at - day).seconds // 60, (r.requested_at - day).seconds // 60, r.score)
+             for r in spark.read.parquet(out).collect()}
+    assert found == {("a", "bad.com", 20, 3, 7.0), ("a", "worse.com", 31, 29, 9.5), ("b", "bad.com", 32, 2, 7.0)}
+    assert spark.read.parquet(out).count() == 3
