@@ -4,7 +4,8 @@ Every text is read in overlapping windows of five-word shingles, in three window
 fit short and long notices. A window's smallest shingle under each of 16 hash functions is
 looked up among those of the templates. A notice that fills a quarter of its window is met
 with a probability above 0.99. Each meeting is then verified: at least 80 % of the
-template's shingles must stand in the text around the window.
+template's shingles must stand in the text around the window. Notices of related licenses
+differ in a word or two; where several fit the same words, the best one counts.
 """
 
 from __future__ import annotations
@@ -29,10 +30,19 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, HASHES, dtype=np.uint64)
 
@@ -61,6 +71,7 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
 
     ``first_word`` counts words from 0. Null texts and texts without notices have no rows;
     repeated rows are each searched. Case, punctuation and line breaks do not matter.
+    ``templates`` are (license, text) pairs; whole license texts may be given as well as notices.
     """
 
     def search(row: np.ndarray, grams: np.ndarray, word: np.ndarray) -> dict[tuple[int, str], tuple[float, int]]:
@@ -78,17 +89,28 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
                         least[:-k] = np.minimum(least[:-k], least[k:])
                 hits = np.flatnonzero(seen[(least & np.uint64(0xFFFF)).astype(np.int64)])
                 met.update((int(h) * step, t) for h in hits for t in owners.get(int(least[h]), ()))
-        best: dict[tuple[int, str], tuple[float, int]] = {}
+        found: list[tuple[float, int, str, np.ndarray]] = []
         for at, t in met:
-            low, high = max(0, at - len(sets[t])), at + 2 * WINDOWS[-1]
-            near, inside = grams[low:high], row[low:high]
-            known = np.isin(near, sets[t])
+            low, high = max(0, at - len(sets[t])), at + len(sets[t]) + 2 * WINDOWS[-1]
+            inside = row[low:high]
+            known = np.isin(grams[low:high], sets[t])
             for r in np.unique(inside[known]):
-                mine = known & (inside == r)
-                share = len(np.unique(near[mine])) / len(sets[t])
-                key = (int(r), templates[t][0])
-                if share >= MIN_CONTAINMENT and (share, -int(word[low:high][mine][0])) > best.get(key, (0.0, 0)):
-                    best[key] = (share, -int(word[low:high][mine][0]))
+                places = low + np.flatnonzero(known & (inside == r))
+                share = len(np.unique(grams[places])) / len(sets[t])
+                if share >= MIN_CONTAINMENT:
+                    # Where the notice itself stands: the stretch of about its length with the most of its shingles.
+                    ends = np.searchsorted(places, places + len(sets[t]) * 3 // 2)
+                    most = int(np.argmax(ends - np.arange(len(places))))
+                    places = places[most : ends[most]]
+                    found.append((-share, int(places[0]), templates[t][0], places))
+        best: dict[tuple[int, str], tuple[float, int]] = {}
+        names = {name: i for i, (name, _) in enumerate(templates)}
+        taken = np.full(len(grams) if found else 0, -1)
+        for less, first, name, places in sorted(found, key=lambda m: m[:3]):
+            others = (taken[places] >= 0) & (taken[places] != names[name])
+            if 2 * others.sum() <= len(places):  # else a better notice stands here
+                taken[places[~others]] = names[name]
+                best.setdefault((int(row[first]), name), (-less, -int(word[first])))
         return best
 
     sets, index = _template_index(templates)
