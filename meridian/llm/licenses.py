@@ -98,8 +98,8 @@ def find_licenses(docs: DataFrame, templates=TEMPLATES) -> DataFrame:
                 places = low + np.flatnonzero(known & (inside == r))
                 share = len(np.unique(grams[places])) / len(sets[t])
                 if share >= MIN_CONTAINMENT:
-                    # Where the notice itself stands: the stretch of about its length with the most of its shingles.
-                    ends = np.searchsorted(places, places + len(sets[t]) * 3 // 2)
+                    # Where the notice itself stands: the stretch of its length with the most of its shingles.
+                    ends = np.searchsorted(places, places + len(sets[t]))
                     most = int(np.argmax(ends - np.arange(len(places))))
                     places = places[most : ends[most]]
                     found.append((-share, int(places[0]), templates[t][0], places))
