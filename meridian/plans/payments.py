@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from meridian.catalog import table
 from meridian.functions.calendar import parse_timestamp
-from meridian.operators import cohorts, engagement, forecast, orders, payments, profile, rfm
+from meridian.operators import cohorts, engagement, forecast, orders, payments, profile, returning, rfm
 from meridian.operators.reshape import group_bounds
 from meridian.operators.segment_moves import segment_moves
 from meridian.session import output_dir
@@ -50,6 +50,11 @@ def payments_clean(spark: SparkSession, base: str, out: str | None = None) -> Da
     return kept
 
 
+def payer_return_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every customer is to pay in the latest month, as a test, and in the coming one."""
+    return returning.return_scores(clean(spark, base))
+
+
 def order_recovery(spark: SparkSession, base: str) -> DataFrame:
     """Every order with its payment attempts: paid at once, made good later, or still unpaid."""
     return orders.order_recovery(raw_payments(spark, base))
