@@ -5,21 +5,17 @@ de-duplication keys on every column. Its watermark follows the time at which fil
 the state holds only the last watermark delay of files, and a file that holds old requests
 is never too late.
 
-All jobs restart from their checkpoint without losing or repeating rows: the ingest and
-the risk alerts use the exactly-once Parquet file sink; the hourly counts write each
-micro-batch's partial counts under its batch id, replacing that batch's output
-on a retry, and readers sum the partials.
+All jobs restart from their checkpoint without losing or repeating rows: the ingest uses
+the exactly-once Parquet file sink; the hourly counts and the risk alerts write each
+micro-batch's rows under its batch id, replacing that batch's output on a retry. Readers
+sum the partial counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from meridian.functions.hosts import normalize_host
 from meridian.operators.hosts import classify_requests
@@ -145,19 +141,6 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 ALERT_SCHEMA = "cn string, host string, alerted_at timestamp_ntz, requested_at timestamp_ntz, score double"
 
 
-def _first_visit(key: tuple[str, str], visits: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest arrival of a user's requests to a risky host, once; the state remembers only that it was raised."""
-    firsts = [rows.sort_values(["ingest_ts", "ts_millis"]).head(1) for rows in visits if len(rows)]
-    if state.exists or not firsts:
-        return
-    state.update((True,))
-    first = pd.concat(firsts).sort_values(["ingest_ts", "ts_millis"]).iloc[0]
-    yield pd.DataFrame({
-        "cn": [key[0]], "host": [key[1]], "alerted_at": [first["ingest_ts"]], "requested_at": [first["ts_millis"]],
-        "score": [first["threat_score"]],
-    })
-
-
 def risk_alerts(
     spark: SparkSession,
     landing: str,
@@ -170,8 +153,9 @@ def risk_alerts(
     """Raise one alert when a user first reaches a host whose ``threat_score`` is at least ``min_score``.
 
     ``scores`` has one row per host. An alert is written with the batch in which its request
-    arrives, and never changed or repeated afterwards, however late other requests come.
-    Only requests to risky hosts reach the state, which has one entry per user and such host.
+    arrives, and never changed or repeated afterwards, however late other requests come: each
+    micro-batch leaves out the users and hosts that earlier batches in ``out_dir`` have raised.
+    A replayed batch replaces its own alerts only. Keep ``out_dir`` as long as its checkpoint.
     """
     risky, _ = small_side(scores.where(F.col("threat_score") >= min_score).select("host", "threat_score"), max_rows=1_000_000)
     visits = (
@@ -180,16 +164,36 @@ def risk_alerts(
         .select("cn", normalize_host("req_host").alias("host"), "ingest_ts", "ts_millis")
         .join(risky, "host")
     )
-    alerts = visits.groupBy("cn", "host").applyInPandasWithState(
-        _first_visit, ALERT_SCHEMA, "raised boolean", "append", GroupStateTimeout.NoTimeout
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        alerts = batch.groupBy("cn", "host").agg(
+            F.min(F.struct("ingest_ts", "ts_millis")).alias("first"), F.max("threat_score").alias("score")
+        ).select("cn", "host", F.col("first.ingest_ts").alias("alerted_at"), F.col("first.ts_millis").alias("requested_at"), "score")
+        if batch_id:
+            raised = _stored_alerts(batch.sparkSession, out_dir).where(F.col("batch") < batch_id)
+            alerts = alerts.join(raised.select("cn", "host"), ["cn", "host"], "left_anti")
+        (
+            alerts.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(out_dir)
+        )
+
     query = (
-        alerts.writeStream.format("parquet")
-        .option("path", out_dir)
+        visits.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
+
+
+def _stored_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(f"{ALERT_SCHEMA}, batch long").parquet(out_dir)
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts raised so far."""
+    return _stored_alerts(spark, out_dir).drop("batch")

@@ -141,3 +141,22 @@ def test_one_alert_per_user_and_risky_host(spark):
              for r in spark.read.parquet(out).collect()}
     assert found == {("a", "bad.com", 20, 3, 7.0), ("a", "worse.com", 31, 29, 9.5), ("b", "bad.com", 32, 2, 7.0)}
     assert spark.read.parquet(out).count() == 3
+
+
+def test_replayed_alerts_are_not_repeated(spark):
+    work = tempfile.mkdtemp(prefix="run-replay-", dir="/tmp")
+    landing, out, ckpt, stopped = (os.path.join(work, p) for p in ("landing", "out", "ckpt", "stopped"))
+    os.makedirs(landing)
+    scores = spark.createDataFrame([("bad.com", 7.0)], "host string, threat_score double")
+    for k, user in enumerate("ab"):
+        _land(spark, work, landing, k, [_request("a", "bad.com", k, k), _request(user, "bad.com", k, k)])
+        query = proxy.risk_alerts(spark, landing, scores, out, ckpt)
+        # Pairs are grouped by the batch's own shuffle, not one by one in a state of every user and host.
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+    # The checkpoint as a stop leaves it when the second batch is written but not yet committed.
+    shutil.copytree(ckpt, stopped, ignore=lambda folder, names: [
+        n for n in names if folder.endswith("commits") and n in ("1", ".1.crc")
+    ])
+    proxy.risk_alerts(spark, landing, scores, out, stopped)
+    assert os.path.exists(os.path.join(stopped, "commits", "1"))
+    assert sorted(r.cn for r in proxy.read_alerts(spark, out).collect()) == ["a", "b"]
