@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from meridian.operators import traffic, users
+from meridian.operators import hosts, traffic, users
 
 START = dt.datetime(2024, 8, 1, 22)
 RULES = [("news.com", "news.com", False, "news"), ("games.net", "games.net", False, "games"), ("com", "com", True, "bare")]
@@ -58,6 +58,25 @@ def test_browsing_sessions(log, rules, rows):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def test_sessions_shuffle_the_log_once(log, rules, monkeypatch):
+    plans, checkpoint = [], type(log).checkpoint
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(log), "checkpoint", noted)
+    users.browsing_sessions(log, rules)
+    assert [p.count("Exchange hashpartitioning") for p in plans if "Window" in p] == [1]
+
+
+def test_sessions_with_more_categories_than_a_broadcast_takes(log, rules, monkeypatch):
+    expected = set(users.browsing_sessions(log, rules).collect())
+    monkeypatch.setattr(hosts, "CATEGORY_ROWS", 0)
+    found = users.browsing_sessions(log, rules).collect()
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_interest_profile(log, rules, rows):
     seen = Counter((r[1], CATEGORY[r[4]]) for r in {r for r in rows if r[1]})
     totals, general = Counter(), Counter()
